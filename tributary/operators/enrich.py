@@ -35,13 +35,14 @@ class ChangeSource:
     """One feed's contribution to a change log.
 
     ``events`` has the key, ``columns`` and ``extras`` (carried on the feed's
-    own events only).  ``lookup`` has the key, ``rank`` (ranking columns,
+    own events only); None makes the source a lookup only.  ``lookup`` has
+    the key, ``rank`` (ranking columns,
     compared left to right) and ``columns``.  With a visibility column, both
     frames also carry it.
     """
 
     name: str
-    events: DataFrame
+    events: DataFrame | None
     lookup: DataFrame
     columns: tuple[str, ...]
     rank: tuple[str, ...]
@@ -68,20 +69,23 @@ def multi_source_changes(
     """
     all_extras: list[str] = []
     for s in sources:
-        all_extras += [e for e in s.extras if e not in all_extras]
+        if s.events is not None:
+            all_extras += [e for e in s.extras if e not in all_extras]
     slot = {s.name: f"__lk_{i}" for i, s in enumerate(sources)}
     vis = [F.col(visibility).alias(_VIS)] if visibility else []
 
     unioned = None
     for s in sources:
-        ev = s.events.select(
-            F.col(key), *vis, F.lit(0).alias(_KIND), F.lit(s.name).alias(table_column),
-            *[F.col(c) for c in s.columns], *[F.col(e) for e in s.extras],
-        )
-        lk = s.lookup.where(F.col(key).isNotNull()).select(
+        parts = []
+        if s.events is not None:
+            parts.append(s.events.select(
+                F.col(key), *vis, F.lit(0).alias(_KIND), F.lit(s.name).alias(table_column),
+                *[F.col(c) for c in s.columns], *[F.col(e) for e in s.extras],
+            ))
+        parts.append(s.lookup.where(F.col(key).isNotNull()).select(
             F.col(key), *vis, F.lit(1).alias(_KIND), _lookup_struct(s).alias(slot[s.name])
-        )
-        for part in (ev, lk):
+        ))
+        for part in parts:
             unioned = part if unioned is None else unioned.unionByName(part, allowMissingColumns=True)
 
     if visibility:
@@ -95,6 +99,9 @@ def multi_source_changes(
     for s in sources:
         seen = F.col(f"{slot[s.name]}_best.value")
         for c in s.columns:
-            cols.append(F.when(F.col(table_column) == s.name, F.col(c)).otherwise(seen[c]).alias(c))
+            if s.events is None:
+                cols.append(seen[c].alias(c))
+            else:
+                cols.append(F.when(F.col(table_column) == s.name, F.col(c)).otherwise(seen[c]).alias(c))
     cols += [F.col(e) for e in all_extras] + [F.col(table_column)]
     return out.select(*cols)

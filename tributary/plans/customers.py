@@ -96,20 +96,24 @@ def change_sources(
     raws: dict[str, DataFrame],
     visibility: str | None = None,
     event_filter: dict[str, DataFrame] | None = None,
+    lookup_keys: DataFrame | None = None,
 ) -> list[ChangeSource]:
     """The three feeds as change sources; ``event_filter`` replaces the events of a feed."""
     out = []
     for feed, raw in raws.items():
         attrs, _ = _SUPPLIES[feed]
-        events = (event_filter or {}).get(feed)
-        if events is None:
+        if event_filter is None:
             events = feed_events(raw, feed)
+        else:
+            events = event_filter.get(feed)
         lookup = feed_lookup(raw, feed)
+        if lookup_keys is not None:
+            lookup = lookup.join(lookup_keys, KEY, "left_semi")
         if visibility == "event_time":
-            events = events.withColumn("__vis", F.col(SEQUENCE))
+            events = events.withColumn("__vis", F.col(SEQUENCE)) if events is not None else None
             lookup = lookup.where(F.col(SEQUENCE).isNotNull()).withColumn("__vis", F.col(SEQUENCE))
         elif visibility == "delivery_day":
-            events = events.withColumn("__vis", utc_date("_source_file_modified_at"))
+            events = events.withColumn("__vis", utc_date("_source_file_modified_at")) if events is not None else None
             lookup = lookup.withColumn("__vis", utc_date("_source_file_modified_at"))
         out.append(
             ChangeSource(
@@ -129,6 +133,7 @@ def customer_changes(
     clock: Clock = load_clock,
     visibility: str | None = None,
     event_filter: dict[str, DataFrame] | None = None,
+    lookup_keys: DataFrame | None = None,
 ) -> DataFrame:
     """Full-width change log, one row per accepted event of any customer feed.
 
@@ -138,7 +143,7 @@ def customer_changes(
     event's delivery day, as daily incremental runs would see them.
     """
     vis = "__vis" if visibility else None
-    changes = multi_source_changes(change_sources(raws, visibility, event_filter), KEY, visibility=vis)
+    changes = multi_source_changes(change_sources(raws, visibility, event_filter, lookup_keys), KEY, visibility=vis)
     return changes.withColumn("_updated_at", clock()).select(*CHANGE_COLUMNS)
 
 

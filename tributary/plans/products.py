@@ -61,17 +61,23 @@ def feed_events(raw: DataFrame, feed: str) -> DataFrame:
 
 
 def change_sources(
-    raws: dict[str, DataFrame], visibility: str | None = None, event_filter: dict[str, DataFrame] | None = None
+    raws: dict[str, DataFrame],
+    visibility: str | None = None,
+    event_filter: dict[str, DataFrame] | None = None,
+    lookup_keys: DataFrame | None = None,
 ) -> list[ChangeSource]:
     out = []
     for feed, raw in raws.items():
         attrs, _ = _SUPPLIES[feed]
-        events = (event_filter or {}).get(feed)
-        if events is None:
+        if event_filter is None:
             events = feed_events(raw, feed)
+        else:
+            events = event_filter.get(feed)
         lookup = _typed(raw, feed)
+        if lookup_keys is not None:
+            lookup = lookup.join(lookup_keys, KEY, "left_semi")
         if visibility == "delivery_day":
-            events = events.withColumn("__vis", utc_date(SEQUENCE))
+            events = events.withColumn("__vis", utc_date(SEQUENCE)) if events is not None else None
             lookup = lookup.withColumn("__vis", utc_date(SEQUENCE))
         out.append(ChangeSource(feed, events, lookup, attrs, (SEQUENCE, _RAW_TIE), (SEQUENCE, "_ingested_at")))
     return out
@@ -82,10 +88,11 @@ def product_changes(
     clock: Clock = load_clock,
     visibility: str | None = None,
     event_filter: dict[str, DataFrame] | None = None,
+    lookup_keys: DataFrame | None = None,
 ) -> DataFrame:
     """Full-width product change log, one row per accepted event of either feed."""
     vis = "__vis" if visibility else None
-    changes = multi_source_changes(change_sources(raws, visibility, event_filter), KEY, visibility=vis)
+    changes = multi_source_changes(change_sources(raws, visibility, event_filter, lookup_keys), KEY, visibility=vis)
     return changes.withColumn("_updated_at", clock()).select(*CHANGE_COLUMNS)
 
 
