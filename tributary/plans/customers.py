@@ -18,6 +18,7 @@ from tributary.functions.parsing import utc_date
 from tributary.functions.parsing import parse_int_text, parse_time_text
 from tributary.operators.enrich import ChangeSource, multi_source_changes
 from tributary.operators.history import END, START, backfill_seeds, scd2_history, with_version_key
+from tributary.operators.schema import enforce_schema
 from tributary.operators.quality import accepted_rows, evaluate_rules, findings
 from tributary.operators.ranking import dedupe_events, latest_by
 from tributary.plans.rules import CHECKS
@@ -73,10 +74,15 @@ def customer_findings(raw: DataFrame, feed: str, clock: Clock = load_clock) -> D
     return findings(evaluate(raw, feed), feed, CHECKS[feed], clock, raw_columns=raw.columns)
 
 
-def feed_events(raw: DataFrame, feed: str) -> DataFrame:
-    """Accepted rows, one per (customer_id, parsed updated_at)."""
+def feed_events(raw: DataFrame, feed: str, first_delivered: bool = False) -> DataFrame:
+    """Accepted rows, one per (customer_id, parsed updated_at).
+
+    Ties go to the greatest raw values; with ``first_delivered`` the row of
+    the earliest delivery day wins first, as if each day were its own run.
+    """
     typed = _typed(accepted_rows(evaluate(raw, feed)), feed)
-    return dedupe_events(typed, KEY, SEQUENCE, greatest_first([_RAW_TIE]))
+    first = [utc_date("_source_file_modified_at").asc()] if first_delivered else []
+    return dedupe_events(typed, KEY, SEQUENCE, first + greatest_first([_RAW_TIE]))
 
 
 def feed_lookup(raw: DataFrame, feed: str) -> DataFrame:
@@ -169,9 +175,7 @@ def dim_customer(changes: DataFrame, seed_rows: DataFrame | None, clock: Clock =
         events = events.unionByName(seed_rows.select(*CHANGE_COLUMNS))
     versions = scd2_history(events, KEY, SEQUENCE, TRACKED, _dim_tie())
     versions = with_version_key(versions, "customer_key", KEY).withColumn("_updated_at", clock())
-    return versions.select(
-        "customer_key", KEY, *BUSINESS, START, END, SEQUENCE, "_ingested_at", "_updated_at"
-    )
+    return enforce_schema(versions.drop("_driving_table"), DIM_DDL)
 
 
 def raw_columns(feed: str) -> tuple[str, ...]:

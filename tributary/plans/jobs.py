@@ -8,9 +8,11 @@ ingestion layer or exported from it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tributary.operators.joins import union_tagged
 from tributary.operators.quality import REJECTION, WARNING
+from tributary.operators.schema import enforce_schema
 from tributary.plans import audits, customers, facts, inventory, orders, products, reports
 from tributary.plans.warehouse import CHANNELS, Warehouse
 from tributary.sources.feeds import CUSTOMER_FEEDS, FEEDS, ORDER_FEEDS, PRODUCT_FEEDS
@@ -236,3 +238,25 @@ def late_arrival_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return audits.late_arrival_report(_wh(spark, source_dir))
 
 
+
+
+def enforce_target_schema(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Change rows of both dimensions checked against their declared schemas.
+
+    Each dimension's rows pass through ``enforce_schema`` (which fails on an
+    undeclared column); the result reports per target the declared columns
+    and the rows that conform.
+    """
+    wh = _wh(spark, source_dir)
+    checked = [
+        ("dim_customer", enforce_schema(wh.dim_customer, customers.DIM_DDL), customers.DIM_DDL),
+        ("dim_product", enforce_schema(wh.dim_product, products.DIM_DDL), products.DIM_DDL),
+    ]
+    parts = [
+        df.agg(F.count(F.lit(1)).alias("rows")).select(
+            F.lit(name).alias("target"), F.lit(len(df.columns)).alias("columns"), "rows",
+            F.lit(ddl).alias("declared_schema"),
+        )
+        for name, df, ddl in checked
+    ]
+    return _union(parts)

@@ -15,6 +15,7 @@ from tributary.functions.ordering import greatest_first
 from tributary.functions.parsing import utc_date
 from tributary.operators.enrich import ChangeSource, multi_source_changes
 from tributary.operators.history import END, START, backfill_seeds, scd2_history, with_version_key
+from tributary.operators.schema import enforce_schema
 from tributary.operators.quality import accepted_rows, evaluate_rules, findings
 from tributary.operators.ranking import dedupe_events, latest_by
 from tributary.plans.rules import CHECKS
@@ -55,9 +56,11 @@ def _typed(raw: DataFrame, feed: str) -> DataFrame:
     )
 
 
-def feed_events(raw: DataFrame, feed: str) -> DataFrame:
+def feed_events(raw: DataFrame, feed: str, first_delivered: bool = False) -> DataFrame:
+    """Accepted rows, one per (product_id, file time); see the customer feeds for ``first_delivered``."""
     typed = _typed(accepted_rows(evaluate(raw, feed)), feed)
-    return dedupe_events(typed, KEY, SEQUENCE, greatest_first([_RAW_TIE]))
+    first = [utc_date(SEQUENCE).asc()] if first_delivered else []
+    return dedupe_events(typed, KEY, SEQUENCE, first + greatest_first([_RAW_TIE]))
 
 
 def change_sources(
@@ -111,7 +114,7 @@ def dim_product(changes: DataFrame, seed_rows: DataFrame | None, clock: Clock =
         events = events.unionByName(seed_rows.select(*CHANGE_COLUMNS))
     versions = scd2_history(events, KEY, SEQUENCE, TRACKED, _dim_tie())
     versions = with_version_key(versions, "product_key", KEY).withColumn("_updated_at", clock())
-    return versions.select("product_key", KEY, *BUSINESS, START, END, SEQUENCE, "_ingested_at", "_updated_at")
+    return enforce_schema(versions.drop("_driving_table"), DIM_DDL)
 
 
 def latest_price(raw: DataFrame) -> DataFrame:

@@ -42,15 +42,25 @@ class Flows:
 
     ``buckets`` is the number of key-hash buckets of each keyed table; size
     it so a bucket is a comfortable task (a few hundred MB) at full scale.
+
+    ``enrichment`` decides what the change logs fill other feeds' attributes
+    from: ``"load"`` uses every raw row loaded when the batch runs (so a log
+    built after loading everything equals the batch log), ``"delivery_day"``
+    only rows delivered up to the event's own delivery day, which gives the
+    result of one run per delivery day however the days were grouped into
+    runs.  ``generation`` pins the flows to one generation (default: the
+    current one).
     """
 
     spark: SparkSession
     layout: Layout
     buckets: int = DEFAULT_BUCKETS
+    enrichment: str = "load"
+    generation: int | None = None
 
     @property
     def gen(self) -> Generation:
-        return self.layout.derived(self.spark)
+        return self.layout.derived(self.spark, self.generation)
 
     # -- plumbing ---------------------------------------------------------
     def _raw_columns(self, df: DataFrame, feed: str) -> DataFrame:
@@ -140,7 +150,7 @@ class Flows:
         def handle(raw: DataFrame, bid: int) -> None:
             raw = raw.persist()
             self._write_findings(domain.findings(raw, feed), feed, bid)
-            events = domain.feed_events(raw, feed)
+            events = domain.feed_events(raw, feed, first_delivered=self.enrichment == "delivery_day")
             touched = touched_buckets(events, [key], n)
             if not touched:
                 raw.unpersist()
@@ -151,7 +161,8 @@ class Flows:
                 events = events.join(earlier.select(key, domain.sequence).distinct(), [key, domain.sequence], "left_anti")
             raws = {f: self._lookup_raw(f) for f in domain.feeds}
             batch_keys = events.select(key).distinct()
-            changes = domain.changes(raws, {feed: events}, batch_keys)
+            visibility = "delivery_day" if self.enrichment == "delivery_day" else None
+            changes = domain.changes(raws, {feed: events}, batch_keys, visibility)
             append_log(changes, log_path, [key], n, feed, bid)
             write_notice(self.spark, gen.notices(domain.log_name), feed, bid, touched)
             raw.unpersist()
@@ -288,8 +299,8 @@ CUSTOMER = Domain(
     feeds=CUSTOMER_FEEDS,
     findings=customers.customer_findings,
     feed_events=customers.feed_events,
-    changes=lambda raws, ev, keys: customers.customer_changes(
-        raws, visibility="delivery_day", event_filter=ev, lookup_keys=keys
+    changes=lambda raws, ev, keys, vis: customers.customer_changes(
+        raws, visibility=vis, event_filter=ev, lookup_keys=keys
     ),
     seeds=customers.seeds,
     dim=customers.dim_customer,
@@ -303,8 +314,8 @@ PRODUCT = Domain(
     feeds=PRODUCT_FEEDS,
     findings=products.product_findings,
     feed_events=products.feed_events,
-    changes=lambda raws, ev, keys: products.product_changes(
-        raws, visibility="delivery_day", event_filter=ev, lookup_keys=keys
+    changes=lambda raws, ev, keys, vis: products.product_changes(
+        raws, visibility=vis, event_filter=ev, lookup_keys=keys
     ),
     seeds=products.seeds,
     dim=products.dim_product,

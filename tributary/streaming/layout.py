@@ -46,8 +46,10 @@ class Layout:
         fs.write_text(spark, self._p("_generations", str(nxt)), "")
         return nxt
 
-    def derived(self, spark: SparkSession) -> "Generation":
-        return Generation(self._p(f"gen={self.generation(spark)}"))
+    def derived(self, spark: SparkSession, generation: int | None = None) -> "Generation":
+        """The folders of one generation (the current one by default)."""
+        g = self.generation(spark) if generation is None else generation
+        return Generation(self._p(f"gen={g}"))
 
 
 @dataclass(frozen=True)
