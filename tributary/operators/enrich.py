@@ -34,18 +34,21 @@ _VIS = "__visible_at"
 class ChangeSource:
     """One feed's contribution to a change log.
 
-    ``events`` has the key, ``columns`` and ``extras`` (carried on the feed's
-    own events only); None makes the source a lookup only.  ``lookup`` has
-    the key, ``rank`` (ranking columns,
-    compared left to right) and ``columns``.  With a visibility column, both
-    frames also carry it.
+    ``rows`` holds the feed's typed rows with two flags: ``__event`` (the row
+    is a candidate event of this feed) and ``__lookup`` (the row may fill
+    this feed's attributes into other feeds' events).  Besides the key they
+    carry ``sequence``, ``columns``, ``rank`` (lookup ranking columns,
+    compared left to right), ``extras`` (kept on the feed's own events) and,
+    with a visibility column, that column.  ``event_key`` orders events that
+    share (key, sequence): the greatest wins.
     """
 
     name: str
-    events: DataFrame | None
-    lookup: DataFrame
+    rows: DataFrame
     columns: tuple[str, ...]
     rank: tuple[str, ...]
+    sequence: str
+    event_key: Column
     extras: tuple[str, ...] = field(default=())
 
 
@@ -62,46 +65,52 @@ def multi_source_changes(
     visibility: str | None = None,
     table_column: str = "_driving_table",
 ) -> DataFrame:
-    """Full-width change rows: one per event of any source.
+    """Full-width change rows: one per (source, key, sequence) among event rows.
+
+    All sources are unioned and repartitioned once by ``key``; event
+    deduplication and every lookup run as windows within that partitioning,
+    so the whole log costs one shuffle, and the result stays partitioned by
+    ``key`` for the versioning that usually follows.
 
     Output columns: ``key``, every source's ``columns`` in source order, the
     union of ``extras`` and ``table_column`` (the event's source name).
     """
     all_extras: list[str] = []
     for s in sources:
-        if s.events is not None:
-            all_extras += [e for e in s.extras if e not in all_extras]
+        all_extras += [e for e in s.extras if e not in all_extras]
     slot = {s.name: f"__lk_{i}" for i, s in enumerate(sources)}
+    order = {s.name: f"__eo_{i}" for i, s in enumerate(sources)}
     vis = [F.col(visibility).alias(_VIS)] if visibility else []
 
     unioned = None
     for s in sources:
-        parts = []
-        if s.events is not None:
-            parts.append(s.events.select(
-                F.col(key), *vis, F.lit(0).alias(_KIND), F.lit(s.name).alias(table_column),
-                *[F.col(c) for c in s.columns], *[F.col(e) for e in s.extras],
-            ))
-        parts.append(s.lookup.where(F.col(key).isNotNull()).select(
-            F.col(key), *vis, F.lit(1).alias(_KIND), _lookup_struct(s).alias(slot[s.name])
-        ))
-        for part in parts:
-            unioned = part if unioned is None else unioned.unionByName(part, allowMissingColumns=True)
-
+        is_event = F.col("__event")
+        part = s.rows.select(
+            F.col(key), *vis, is_event.alias("__is_event"),
+            F.lit(s.name).alias(table_column),
+            F.when(is_event, F.col(s.sequence)).alias("__seq"),
+            *[F.col(c) for c in s.columns], *[F.col(e) for e in s.extras],
+            F.when(is_event, s.event_key).alias(order[s.name]),
+            F.when(F.col("__lookup") & F.col(key).isNotNull(), _lookup_struct(s)).alias(slot[s.name]),
+        )
+        unioned = part if unioned is None else unioned.unionByName(part, allowMissingColumns=True)
+    unioned = unioned.where(F.col(key).isNotNull()).repartition(F.col(key))
+
+    same_event = Window.partitionBy(key, table_column, "__seq").orderBy(
+        *[F.col(c).desc_nulls_last() for c in order.values()]
+    )
     if visibility:
         w = Window.partitionBy(key).orderBy(F.col(_VIS)).rangeBetween(Window.unboundedPreceding, Window.currentRow)
     else:
         w = Window.partitionBy(key)
-    best = {name: F.max(F.col(col)).over(w).alias(f"{col}_best") for name, col in slot.items()}
-    out = unioned.select("*", *best.values()).where(F.col(_KIND) == 0)
+    best = [F.max(F.col(col)).over(w).alias(f"{col}_best") for col in slot.values()]
+    out = unioned.select("*", F.row_number().over(same_event).alias("__n"), *best)
+    out = out.where(F.col("__is_event") & (F.col("__n") == 1))
 
     cols: list[Column] = [F.col(key)]
     for s in sources:
         seen = F.col(f"{slot[s.name]}_best.value")
         for c in s.columns:
-            if s.events is None:
-                cols.append(seen[c].alias(c))
-            else:
-                cols.append(F.when(F.col(table_column) == s.name, F.col(c)).otherwise(seen[c]).alias(c))
+            cols.append(F.when(F.col(table_column) == s.name, F.col(c)).otherwise(seen[c]).alias(c))
     cols += [F.col(e) for e in all_extras] + [F.col(table_column)]
     return out.select(*cols)

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tributary.functions.keys import surrogate_key
-from tributary.operators.ranking import dedupe_events, latest_by, seed_per_key
+from tributary.operators.ranking import latest_by, seed_per_key
 
 SENTINEL = "1900-01-01T00:00:00Z"
 START = "__START_AT"
@@ -47,18 +47,27 @@ def scd2_history(
     sequence: str,
     tracked: Sequence[str],
     tie_break: Sequence[Column],
+    first_start: Column | None = None,
 ) -> DataFrame:
     """Versions over ``[__START_AT, __END_AT)`` from a stream of events.
 
     1. Keep one event per (key, sequence); ``tie_break`` picks the winner.
     2. In sequence order, an event opens a version if it is the key's first
        or any tracked column differs null-safely from the previous event.
-    3. A version starts at its first event and takes every other column
-       from its last event, so untracked changes update it in place.
+    3. A version starts at its first event (the key's first version at
+       ``first_start`` when given) and takes every other column from its
+       last event, so untracked changes update it in place.
     4. It ends where the next version starts; the last one is open (NULL).
+
+    Every window is partitioned by the key alone, so the whole computation
+    needs at most one shuffle, and none when the input is already
+    partitioned by the key.
     """
     k = _keys(keys)
-    ev = dedupe_events(events, k, sequence, tie_break)
+    in_order = Window.partitionBy(*k).orderBy(F.col(sequence).asc(), *tie_break)
+    ev = events.where(F.col(sequence).isNotNull())
+    ev = ev.withColumn("__prev_seq", F.lag(sequence).over(in_order))
+    ev = ev.where(F.col("__prev_seq").isNull() | (F.col("__prev_seq") != F.col(sequence))).drop("__prev_seq")
     by_seq = Window.partitionBy(*k).orderBy(F.col(sequence))
     same_as_prev = None
     for c in tracked:
@@ -71,7 +80,10 @@ def scd2_history(
     )
     ev = ev.withColumn("__next_version", F.lead("__version").over(by_seq))
     by_version = Window.partitionBy(*k, "__version")
-    ev = ev.withColumn(START, F.min(sequence).over(by_version))
+    start = F.min(sequence).over(by_version)
+    if first_start is not None:
+        start = F.when(F.col("__version") == 1, first_start).otherwise(start)
+    ev = ev.withColumn(START, start)
     last = ev.where(F.col("__next_version").isNull() | (F.col("__next_version") != F.col("__version")))
     by_start = Window.partitionBy(*k).orderBy(F.col(START))
     return last.withColumn(END, F.lead(START).over(by_start)).drop("__opens", "__version", "__next_version")

@@ -9,7 +9,7 @@ read the raw tables).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tributary.functions.clock import Clock, load_clock
@@ -17,7 +17,7 @@ from tributary.functions.ordering import greatest_first
 from tributary.functions.parsing import utc_date
 from tributary.functions.parsing import parse_int_text, parse_time_text
 from tributary.operators.enrich import ChangeSource, multi_source_changes
-from tributary.operators.history import END, START, backfill_seeds, scd2_history, with_version_key
+from tributary.operators.history import backfill_seeds, scd2_history, sentinel, with_version_key
 from tributary.operators.schema import enforce_schema
 from tributary.operators.quality import accepted_rows, evaluate_rules, findings
 from tributary.operators.ranking import dedupe_events, latest_by
@@ -52,12 +52,17 @@ _SUPPLIES = {
 _RAW_TIE = "__tie"
 
 
-def _typed(raw: DataFrame, feed: str) -> DataFrame:
-    """Parse the sequence and typed attributes; keep raw tie-break values in a struct."""
+def _typed(raw: DataFrame, feed: str, accepted: Column | None = None) -> DataFrame:
+    """Parse the sequence and typed attributes; keep raw tie-break values in a struct.
+
+    ``accepted``, when given, becomes the ``__event`` flag.
+    """
     attrs, ties = _SUPPLIES[feed]
     typed = [parse_int_text(c).alias(c) if c == "credit_score" else F.col(c) for c in attrs]
+    flag = [accepted.alias("__event")] if accepted is not None else []
     return raw.select(
         F.col(KEY),
+        *flag,
         parse_time_text(SEQUENCE).alias(SEQUENCE),
         *typed,
         F.struct(*[F.col(c) for c in ties]).alias(_RAW_TIE),
@@ -98,36 +103,57 @@ def latest_raw(raw: DataFrame, feed: str) -> DataFrame:
     return latest_by(ordered, KEY, greatest_first(["__seq", *rest])).drop("__seq")
 
 
+def _event_key(first_delivered: bool) -> Column:
+    """Greatest wins among events sharing (customer, time): raw ties, or earliest day first."""
+    if first_delivered:
+        return F.struct((-F.unix_date(utc_date("_source_file_modified_at"))).alias("d"), F.col(_RAW_TIE).alias("t"))
+    return F.struct(F.col(_RAW_TIE).alias("t"))
+
+
 def change_sources(
     raws: dict[str, DataFrame],
     visibility: str | None = None,
     event_filter: dict[str, DataFrame] | None = None,
     lookup_keys: DataFrame | None = None,
+    first_delivered: bool = False,
 ) -> list[ChangeSource]:
-    """The three feeds as change sources; ``event_filter`` replaces the events of a feed."""
+    """The three feeds as change sources.
+
+    Without ``event_filter`` every accepted raw row is an event candidate
+    and every raw row a lookup row, read once.  With it, the given frames
+    are a feed's only events and the raw tables serve as lookups only
+    (restricted to ``lookup_keys`` when given).
+    """
     out = []
     for feed, raw in raws.items():
         attrs, _ = _SUPPLIES[feed]
         if event_filter is None:
-            events = feed_events(raw, feed)
+            rows = _typed(raw, feed, accepted=CHECKS[feed].reject.column().isNull()).withColumn(
+                "__lookup", F.lit(True)
+            )
         else:
+            lookups = _typed(raw, feed)
+            if lookup_keys is not None:
+                lookups = lookups.join(lookup_keys, KEY, "left_semi")
+            lookups = lookups.withColumn("__event", F.lit(False)).withColumn("__lookup", F.lit(True))
             events = event_filter.get(feed)
-        lookup = feed_lookup(raw, feed)
-        if lookup_keys is not None:
-            lookup = lookup.join(lookup_keys, KEY, "left_semi")
+            rows = lookups
+            if events is not None:
+                ev = events.withColumn("__event", F.lit(True)).withColumn("__lookup", F.lit(False))
+                rows = ev.unionByName(lookups)
         if visibility == "event_time":
-            events = events.withColumn("__vis", F.col(SEQUENCE)) if events is not None else None
-            lookup = lookup.where(F.col(SEQUENCE).isNotNull()).withColumn("__vis", F.col(SEQUENCE))
+            rows = rows.withColumn("__lookup", F.col("__lookup") & F.col(SEQUENCE).isNotNull())
+            rows = rows.withColumn("__vis", F.col(SEQUENCE))
         elif visibility == "delivery_day":
-            events = events.withColumn("__vis", utc_date("_source_file_modified_at")) if events is not None else None
-            lookup = lookup.withColumn("__vis", utc_date("_source_file_modified_at"))
+            rows = rows.withColumn("__vis", utc_date("_source_file_modified_at"))
         out.append(
             ChangeSource(
                 name=feed,
-                events=events,
-                lookup=lookup,
+                rows=rows,
                 columns=attrs,
                 rank=(SEQUENCE, _RAW_TIE),
+                sequence=SEQUENCE,
+                event_key=_event_key(first_delivered),
                 extras=(SEQUENCE, "_ingested_at"),
             )
         )
@@ -140,6 +166,7 @@ def customer_changes(
     visibility: str | None = None,
     event_filter: dict[str, DataFrame] | None = None,
     lookup_keys: DataFrame | None = None,
+    first_delivered: bool = False,
 ) -> DataFrame:
     """Full-width change log, one row per accepted event of any customer feed.
 
@@ -149,7 +176,8 @@ def customer_changes(
     event's delivery day, as daily incremental runs would see them.
     """
     vis = "__vis" if visibility else None
-    changes = multi_source_changes(change_sources(raws, visibility, event_filter, lookup_keys), KEY, visibility=vis)
+    sources = change_sources(raws, visibility, event_filter, lookup_keys, first_delivered)
+    changes = multi_source_changes(sources, KEY, visibility=vis)
     return changes.withColumn("_updated_at", clock()).select(*CHANGE_COLUMNS)
 
 
@@ -168,12 +196,22 @@ def seeds(changes: DataFrame) -> DataFrame:
     return backfill_seeds(changes, KEY, SEQUENCE, [F.col(SEQUENCE).asc_nulls_last(), *_dim_tie()])
 
 
-def dim_customer(changes: DataFrame, seed_rows: DataFrame | None, clock: Clock = load_clock) -> DataFrame:
-    """Versioned customer dimension (SCD Type 2) with surrogate keys."""
+def dim_customer(
+    changes: DataFrame, seed_rows: DataFrame | None = None, clock: Clock = load_clock, backfill: bool = True
+) -> DataFrame:
+    """Versioned customer dimension (SCD Type 2) with surrogate keys.
+
+    ``seed_rows`` are sentinel events written by a run-once seed flow.  Without
+    them, ``backfill`` starts every customer's first version at 1900-01-01,
+    which is what seeding every customer from its earliest event gives.
+    """
     events = changes.select(*CHANGE_COLUMNS)
+    first_start = None
     if seed_rows is not None:
         events = events.unionByName(seed_rows.select(*CHANGE_COLUMNS))
-    versions = scd2_history(events, KEY, SEQUENCE, TRACKED, _dim_tie())
+    elif backfill:
+        first_start = sentinel()
+    versions = scd2_history(events, KEY, SEQUENCE, TRACKED, _dim_tie(), first_start=first_start)
     versions = with_version_key(versions, "customer_key", KEY).withColumn("_updated_at", clock())
     return enforce_schema(versions.drop("_driving_table"), DIM_DDL)
 

@@ -67,7 +67,11 @@ def change_log(events: DataFrame) -> DataFrame:
 
 
 def current_orders(log: DataFrame, clock: Clock = load_clock) -> DataFrame:
-    """SCD Type 1: the latest logged event of every order."""
+    """SCD Type 1: the latest event of every order.
+
+    ``log`` may hold several rows per (order, file time) - typed events or a
+    change log appended over many batches; the same order picks the winner.
+    """
     latest = scd1_upsert(log, "order_id", greatest_first((SEQUENCE,) + TIE_BREAK))
     return latest.withColumn("_updated_at", clock()).select(*CURRENT_COLUMNS)
 

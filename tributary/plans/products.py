@@ -7,14 +7,14 @@ own ``updated_at`` text is not used as a sequence.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tributary.functions.clock import Clock, load_clock
 from tributary.functions.ordering import greatest_first
 from tributary.functions.parsing import utc_date
 from tributary.operators.enrich import ChangeSource, multi_source_changes
-from tributary.operators.history import END, START, backfill_seeds, scd2_history, with_version_key
+from tributary.operators.history import backfill_seeds, scd2_history, sentinel, with_version_key
 from tributary.operators.schema import enforce_schema
 from tributary.operators.quality import accepted_rows, evaluate_rules, findings
 from tributary.operators.ranking import dedupe_events, latest_by
@@ -48,10 +48,11 @@ def product_findings(raw: DataFrame, feed: str, clock: Clock = load_clock) -> Da
     return findings(evaluate(raw, feed), feed, CHECKS[feed], clock, raw_columns=raw.columns)
 
 
-def _typed(raw: DataFrame, feed: str) -> DataFrame:
+def _typed(raw: DataFrame, feed: str, accepted: Column | None = None) -> DataFrame:
     attrs, ties = _SUPPLIES[feed]
+    flag = [accepted.alias("__event")] if accepted is not None else []
     return raw.select(
-        F.col(KEY), F.col(SEQUENCE), *[F.col(c) for c in attrs],
+        F.col(KEY), *flag, F.col(SEQUENCE), *[F.col(c) for c in attrs],
         F.struct(*[F.col(c) for c in ties]).alias(_RAW_TIE), F.col("_ingested_at"),
     )
 
@@ -63,26 +64,44 @@ def feed_events(raw: DataFrame, feed: str, first_delivered: bool = False) -> Dat
     return dedupe_events(typed, KEY, SEQUENCE, first + greatest_first([_RAW_TIE]))
 
 
+def _event_key(first_delivered: bool) -> Column:
+    if first_delivered:
+        return F.struct((-F.unix_date(utc_date(SEQUENCE))).alias("d"), F.col(_RAW_TIE).alias("t"))
+    return F.struct(F.col(_RAW_TIE).alias("t"))
+
+
 def change_sources(
     raws: dict[str, DataFrame],
     visibility: str | None = None,
     event_filter: dict[str, DataFrame] | None = None,
     lookup_keys: DataFrame | None = None,
+    first_delivered: bool = False,
 ) -> list[ChangeSource]:
+    """Both product feeds as change sources (see the customer feeds for the options)."""
     out = []
     for feed, raw in raws.items():
         attrs, _ = _SUPPLIES[feed]
         if event_filter is None:
-            events = feed_events(raw, feed)
+            rows = _typed(raw, feed, accepted=CHECKS[feed].reject.column().isNull()).withColumn(
+                "__lookup", F.lit(True)
+            )
         else:
+            lookups = _typed(raw, feed)
+            if lookup_keys is not None:
+                lookups = lookups.join(lookup_keys, KEY, "left_semi")
+            lookups = lookups.withColumn("__event", F.lit(False)).withColumn("__lookup", F.lit(True))
             events = event_filter.get(feed)
-        lookup = _typed(raw, feed)
-        if lookup_keys is not None:
-            lookup = lookup.join(lookup_keys, KEY, "left_semi")
+            rows = lookups
+            if events is not None:
+                rows = events.withColumn("__event", F.lit(True)).withColumn("__lookup", F.lit(False)).unionByName(
+                    lookups
+                )
         if visibility == "delivery_day":
-            events = events.withColumn("__vis", utc_date(SEQUENCE)) if events is not None else None
-            lookup = lookup.withColumn("__vis", utc_date(SEQUENCE))
-        out.append(ChangeSource(feed, events, lookup, attrs, (SEQUENCE, _RAW_TIE), (SEQUENCE, "_ingested_at")))
+            rows = rows.withColumn("__vis", utc_date(SEQUENCE))
+        out.append(
+            ChangeSource(feed, rows, attrs, (SEQUENCE, _RAW_TIE), SEQUENCE, _event_key(first_delivered),
+                         (SEQUENCE, "_ingested_at"))
+        )
     return out
 
 
@@ -92,10 +111,12 @@ def product_changes(
     visibility: str | None = None,
     event_filter: dict[str, DataFrame] | None = None,
     lookup_keys: DataFrame | None = None,
+    first_delivered: bool = False,
 ) -> DataFrame:
     """Full-width product change log, one row per accepted event of either feed."""
     vis = "__vis" if visibility else None
-    changes = multi_source_changes(change_sources(raws, visibility, event_filter, lookup_keys), KEY, visibility=vis)
+    sources = change_sources(raws, visibility, event_filter, lookup_keys, first_delivered)
+    changes = multi_source_changes(sources, KEY, visibility=vis)
     return changes.withColumn("_updated_at", clock()).select(*CHANGE_COLUMNS)
 
 
@@ -107,12 +128,17 @@ def seeds(changes: DataFrame) -> DataFrame:
     return backfill_seeds(changes, KEY, SEQUENCE, [F.col(SEQUENCE).asc_nulls_last(), *_dim_tie()])
 
 
-def dim_product(changes: DataFrame, seed_rows: DataFrame | None, clock: Clock = load_clock) -> DataFrame:
-    """Versioned product dimension; only a price change opens a version."""
+def dim_product(
+    changes: DataFrame, seed_rows: DataFrame | None = None, clock: Clock = load_clock, backfill: bool = True
+) -> DataFrame:
+    """Versioned product dimension; only a price change opens a version (see ``dim_customer`` for seeds)."""
     events = changes.select(*CHANGE_COLUMNS)
+    first_start = None
     if seed_rows is not None:
         events = events.unionByName(seed_rows.select(*CHANGE_COLUMNS))
-    versions = scd2_history(events, KEY, SEQUENCE, TRACKED, _dim_tie())
+    elif backfill:
+        first_start = sentinel()
+    versions = scd2_history(events, KEY, SEQUENCE, TRACKED, _dim_tie(), first_start=first_start)
     versions = with_version_key(versions, "product_key", KEY).withColumn("_updated_at", clock())
     return enforce_schema(versions.drop("_driving_table"), DIM_DDL)
 

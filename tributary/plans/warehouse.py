@@ -64,7 +64,7 @@ class Warehouse:
         return orders.change_log(orders.typed_events(self.raw(feed)))
 
     def current_orders(self, feed: str) -> DataFrame:
-        return orders.current_orders(self.order_log(feed), self.clock)
+        return orders.current_orders(orders.typed_events(self.raw(feed)), self.clock)
 
     @cached_property
     def all_current_orders(self) -> DataFrame:
@@ -80,8 +80,7 @@ class Warehouse:
 
     @cached_property
     def dim_customer(self) -> DataFrame:
-        changes = self.customer_changes
-        return customers.dim_customer(changes, customers.seeds(changes), self.clock)
+        return customers.dim_customer(self.customer_changes, None, self.clock)
 
     # -- products ---------------------------------------------------------
     def product_raws(self) -> dict[str, DataFrame]:
@@ -93,8 +92,7 @@ class Warehouse:
 
     @cached_property
     def dim_product(self) -> DataFrame:
-        changes = self.product_changes
-        return products.dim_product(changes, products.seeds(changes), self.clock)
+        return products.dim_product(self.product_changes, None, self.clock)
 
     # -- facts ------------------------------------------------------------
     @cached_property

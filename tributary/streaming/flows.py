@@ -100,7 +100,7 @@ class Flows:
             touched = touched_buckets(events, ["order_id"], n)
             if touched:
                 log = read_buckets(self.spark, log_path, touched)
-                rebuild(self.spark, target, log, lambda lg: orders.current_orders(orders.change_log(lg)),
+                rebuild(self.spark, target, log, orders.current_orders,
                         ["order_id"], n)
             raw.unpersist()
 
@@ -162,7 +162,7 @@ class Flows:
             raws = {f: self._lookup_raw(f) for f in domain.feeds}
             batch_keys = events.select(key).distinct()
             visibility = "delivery_day" if self.enrichment == "delivery_day" else None
-            changes = domain.changes(raws, {feed: events}, batch_keys, visibility)
+            changes = domain.changes(raws, {feed: events}, batch_keys, visibility, self.enrichment == "delivery_day")
             append_log(changes, log_path, [key], n, feed, bid)
             write_notice(self.spark, gen.notices(domain.log_name), feed, bid, touched)
             raw.unpersist()
@@ -212,7 +212,7 @@ class Flows:
             log = read_buckets(self.spark, gen.log(domain.log_name), touched)
             seeds = read_buckets(self.spark, gen.seeds(domain.log_name), touched)
             seed_rows = None if seeds is None else seeds.drop(BUCKET)
-            rebuild(self.spark, target, log, lambda lg: domain.dim(lg, seed_rows), [domain.key], n)
+            rebuild(self.spark, target, log, lambda lg: domain.dim(lg, seed_rows, backfill=False), [domain.key], n)
 
         stream = self.spark.readStream.schema("bucket INT, flow STRING, batch LONG").parquet(notices)
         query = (
@@ -299,8 +299,8 @@ CUSTOMER = Domain(
     feeds=CUSTOMER_FEEDS,
     findings=customers.customer_findings,
     feed_events=customers.feed_events,
-    changes=lambda raws, ev, keys, vis: customers.customer_changes(
-        raws, visibility=vis, event_filter=ev, lookup_keys=keys
+    changes=lambda raws, ev, keys, vis, first: customers.customer_changes(
+        raws, visibility=vis, event_filter=ev, lookup_keys=keys, first_delivered=first
     ),
     seeds=customers.seeds,
     dim=customers.dim_customer,
@@ -314,8 +314,8 @@ PRODUCT = Domain(
     feeds=PRODUCT_FEEDS,
     findings=products.product_findings,
     feed_events=products.feed_events,
-    changes=lambda raws, ev, keys, vis: products.product_changes(
-        raws, visibility=vis, event_filter=ev, lookup_keys=keys
+    changes=lambda raws, ev, keys, vis, first: products.product_changes(
+        raws, visibility=vis, event_filter=ev, lookup_keys=keys, first_delivered=first
     ),
     seeds=products.seeds,
     dim=products.dim_product,
