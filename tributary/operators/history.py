@@ -65,28 +65,29 @@ def scd2_history(
     """
     k = _keys(keys)
     in_order = Window.partitionBy(*k).orderBy(F.col(sequence).asc(), *tie_break)
-    ev = events.where(F.col(sequence).isNotNull())
-    ev = ev.withColumn("__prev_seq", F.lag(sequence).over(in_order))
-    ev = ev.where(F.col("__prev_seq").isNull() | (F.col("__prev_seq") != F.col(sequence))).drop("__prev_seq")
     by_seq = Window.partitionBy(*k).orderBy(F.col(sequence))
+    ev = events.where(F.col(sequence).isNotNull()).withColumn("__prev_seq", F.lag(sequence).over(in_order))
+    ev = ev.where(F.col("__prev_seq").isNull() | (F.col("__prev_seq") != F.col(sequence)))
+
     same_as_prev = None
     for c in tracked:
         eq = F.col(c).eqNullSafe(F.lag(F.col(c)).over(by_seq))
         same_as_prev = eq if same_as_prev is None else (same_as_prev & eq)
-    first = F.row_number().over(by_seq) == 1
-    opens = (first | ~same_as_prev).cast("int")
-    ev = ev.withColumn("__opens", opens).withColumn(
-        "__version", F.sum("__opens").over(by_seq.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    )
+    opens = ((F.row_number().over(by_seq) == 1) | ~same_as_prev).cast("int")
+    ev = ev.withColumn("__opens", opens)
+    running = by_seq.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ev = ev.withColumn("__version", F.sum("__opens").over(running))
     ev = ev.withColumn("__next_version", F.lead("__version").over(by_seq))
-    by_version = Window.partitionBy(*k, "__version")
-    start = F.min(sequence).over(by_version)
+
+    start = F.min(sequence).over(Window.partitionBy(*k, "__version"))
     if first_start is not None:
         start = F.when(F.col("__version") == 1, first_start).otherwise(start)
-    ev = ev.withColumn(START, start)
-    last = ev.where(F.col("__next_version").isNull() | (F.col("__next_version") != F.col("__version")))
-    by_start = Window.partitionBy(*k).orderBy(F.col(START))
-    return last.withColumn(END, F.lead(START).over(by_start)).drop("__opens", "__version", "__next_version")
+    last = ev.withColumn(START, start).where(
+        F.col("__next_version").isNull() | (F.col("__next_version") != F.col("__version"))
+    )
+    end = F.lead(START).over(Window.partitionBy(*k).orderBy(F.col(START)))
+    keep = [c for c in last.columns if c not in ("__prev_seq", "__opens", "__version", "__next_version")]
+    return last.select(*keep, end.alias(END))
 
 
 def with_version_key(versions: DataFrame, key_name: str, natural_key: str) -> DataFrame:

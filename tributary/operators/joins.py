@@ -41,10 +41,11 @@ def as_of_join(
         F.col(END).alias("__ve"),
         *[F.col(src).alias(dst) for src, dst in take],
     )
-    f = facts.withColumn("__at", at)
+    cols = facts.columns
+    f = facts.select("*", at.alias("__at"))
     cond = (
         (f[fact_key] == v["__vk"])
         & (v["__vs"] <= f["__at"])
         & (v["__ve"].isNull() | (f["__at"] < v["__ve"]))
     )
-    return f.join(v, cond, "left").drop("__vk", "__vs", "__ve", "__at")
+    return f.join(v, cond, "left").select(*[f[c] for c in cols], *[v[dst] for _, dst in take])

@@ -14,7 +14,8 @@ from tributary.functions.clock import Clock, load_clock
 from tributary.functions.ordering import greatest_first
 from tributary.functions.parsing import utc_date
 from tributary.operators.enrich import ChangeSource, multi_source_changes
-from tributary.operators.history import backfill_seeds, scd2_history, sentinel, with_version_key
+from tributary.functions.keys import surrogate_key
+from tributary.operators.history import START, backfill_seeds, scd2_history, sentinel
 from tributary.operators.schema import enforce_schema
 from tributary.operators.quality import accepted_rows, evaluate_rules, findings
 from tributary.operators.ranking import dedupe_events, latest_by
@@ -89,13 +90,11 @@ def change_sources(
             lookups = _typed(raw, feed)
             if lookup_keys is not None:
                 lookups = lookups.join(lookup_keys, KEY, "left_semi")
-            lookups = lookups.withColumn("__event", F.lit(False)).withColumn("__lookup", F.lit(True))
+            lookups = lookups.withColumns({"__event": F.lit(False), "__lookup": F.lit(True)})
             events = event_filter.get(feed)
             rows = lookups
             if events is not None:
-                rows = events.withColumn("__event", F.lit(True)).withColumn("__lookup", F.lit(False)).unionByName(
-                    lookups
-                )
+                rows = events.withColumns({"__event": F.lit(True), "__lookup": F.lit(False)}).unionByName(lookups)
         if visibility == "delivery_day":
             rows = rows.withColumn("__vis", utc_date(SEQUENCE))
         out.append(
@@ -139,7 +138,7 @@ def dim_product(
     elif backfill:
         first_start = sentinel()
     versions = scd2_history(events, KEY, SEQUENCE, TRACKED, _dim_tie(), first_start=first_start)
-    versions = with_version_key(versions, "product_key", KEY).withColumn("_updated_at", clock())
+    versions = versions.withColumns({"product_key": surrogate_key(KEY, START), "_updated_at": clock()})
     return enforce_schema(versions.drop("_driving_table"), DIM_DDL)
 
 
