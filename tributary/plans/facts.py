@@ -99,3 +99,25 @@ def stale_keys(stored: DataFrame, current: DataFrame) -> DataFrame:
     return j.where(~(same_customer & same_product)).select(
         *keys, "stored_customer_start", "current_customer_start", "stored_product_start", "current_product_start"
     )
+
+
+def repair_stale_keys(stored: DataFrame, recomputed: DataFrame) -> DataFrame:
+    """The stored fact with every dimension key replaced by its recomputed value.
+
+    Rows are matched on (order_source, order_id); a stored fact with no
+    recomputed row keeps its keys.  Writing the result over the stored table
+    repairs keys that went stale after late dimension changes.
+    """
+    keys = ["order_source", "order_id"]
+    fresh = recomputed.select(
+        *keys, F.col("customer_key").alias("__ck"), F.col("product_key").alias("__pk"), F.lit(True).alias("__hit")
+    )
+    j = stored.join(fresh, keys, "left")
+    return j.select(
+        *[
+            F.when(F.col("__hit"), F.col("__ck")).otherwise(F.col("customer_key")).alias(c) if c == "customer_key"
+            else F.when(F.col("__hit"), F.col("__pk")).otherwise(F.col("product_key")).alias(c) if c == "product_key"
+            else F.col(c)
+            for c in stored.columns
+        ]
+    )

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tributary.operators.history import with_unknown_member
 from tributary.operators.joins import union_tagged
 from tributary.operators.quality import REJECTION, WARNING
 from tributary.operators.schema import enforce_schema
@@ -202,7 +203,12 @@ def facts_missing_dimension_keys(spark: SparkSession, source_dir: str) -> DataFr
 
 
 def fact_orders_unknown_member(spark: SparkSession, source_dir: str) -> DataFrame:
-    return facts.unknown_member_keys(_wh(spark, source_dir).fact_orders)
+    """The order fact against dimensions that carry an unknown member (key -1)."""
+    wh = _wh(spark, source_dir)
+    dim_c = with_unknown_member(wh.dim_customer, "customer_key", "customer_id")
+    dim_p = with_unknown_member(wh.dim_product, "product_key", "product_id")
+    matched = facts.orders_with_versions(wh.all_current_orders, dim_c, dim_p)
+    return facts.unknown_member_keys(matched)
 
 
 def fact_key_audit(spark: SparkSession, source_dir: str, cutoff: str = FACT_CUTOFF) -> DataFrame:
