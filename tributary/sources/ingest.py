@@ -26,6 +26,8 @@ from tributary.streaming import fs
 from tributary.streaming.layout import Layout
 
 BATCH = "batch"
+# Files per micro-batch: bounds the per-batch file list and schema pass.
+MAX_FILES_PER_BATCH = 20000
 # A file older than this, relative to the newest file seen, would be
 # skipped by the file source; deliveries can be years apart, so keep all.
 MAX_FILE_AGE = "3650000d"
@@ -99,11 +101,14 @@ def ingest_feed(
     landing_root: str,
     layout: Layout,
     feed: str,
-    max_files_per_run: int | None = None,
+    max_files_per_run: int | None = MAX_FILES_PER_BATCH,
     stop_after_first_batch: bool = False,
 ) -> None:
     """Load the feed's new files; returns when they are all loaded.
 
+    ``max_files_per_run`` caps the files of one micro-batch (a run takes as
+    many batches as it needs), which bounds the file list a batch handles.
+
     ``stop_after_first_batch`` stops the run after its first micro-batch, as
     an interrupted run would; the next run resumes from the checkpoint.
     """
