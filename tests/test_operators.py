@@ -255,3 +255,13 @@ def test_scd1_on_composite_key(spark):
     )
     out = scd1_upsert(df, ["sku", "wh"], greatest_first(["t"]))
     assert sorted((r.wh, r.q) for r in out.collect()) == [("w1", 2), ("w2", 3)]
+
+
+def test_enrich_latest_takes_the_newest_lookup_row(spark):
+    from tributary.operators.enrich import enrich_latest
+
+    events = spark.createDataFrame([("c1", 1), ("c2", 2)], "k STRING, e INT")
+    lookup = spark.createDataFrame([("c1", "old", ts(1)), ("c1", "new", ts(2)), (None, "x", ts(3))],
+                                   "k STRING, v STRING, t TIMESTAMP")
+    out = {r.k: r.v for r in enrich_latest(events, lookup, "k", greatest_first(["t"]), ["v"]).collect()}
+    assert out == {"c1": "new", "c2": None}

@@ -114,3 +114,17 @@ def multi_source_changes(
             cols.append(F.when(F.col(table_column) == s.name, F.col(c)).otherwise(seen[c]).alias(c))
     cols += [F.col(e) for e in all_extras] + [F.col(table_column)]
     return out.select(*cols)
+
+
+def enrich_latest(
+    events: DataFrame, lookup: DataFrame, key: str, order: Sequence[Column], columns: Sequence[str]
+) -> DataFrame:
+    """Left-join events to the newest lookup row per key (first under ``order``).
+
+    An event without a lookup row gets NULL attributes.  The lookup is
+    reduced to one row per key before the join, so the join never fans out.
+    """
+    from tributary.operators.ranking import latest_by
+
+    newest = latest_by(lookup.where(F.col(key).isNotNull()), key, order).select(key, *columns)
+    return events.join(newest, key, "left")

@@ -49,3 +49,19 @@ def as_of_join(
         & (v["__ve"].isNull() | (f["__at"] < v["__ve"]))
     )
     return f.join(v, cond, "left").select(*[f[c] for c in cols], *[v[dst] for _, dst in take])
+
+
+def resolve_dimension_keys(
+    facts: DataFrame,
+    at: Column,
+    dimensions: Sequence[tuple[DataFrame, str, str, Sequence[tuple[str, str]]]],
+) -> DataFrame:
+    """Apply ``as_of_join`` once per dimension, keeping every fact and its natural keys.
+
+    Each dimension is (versions, fact key column, version key column,
+    [(version column, output name)]), typically taking just the surrogate key.
+    """
+    out = facts
+    for versions, fact_key, version_key, take in dimensions:
+        out = as_of_join(out, versions, fact_key, version_key, at, take)
+    return out

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tributary.functions.clock import Clock, load_clock
 from tributary.functions.parsing import utc_midnight
-from tributary.operators.joins import as_of_join
+from tributary.operators.joins import resolve_dimension_keys
 
 FACT_COLUMNS = (
     "order_id", "order_source", "customer_key", "customer_id", "product_key", "product_id", "order_date",
@@ -23,16 +23,17 @@ def orders_with_versions(orders: DataFrame, dim_customer: DataFrame, dim_product
     ``product_category`` and ``product_reference_price`` (NULL when nothing
     matches: NULL id, NULL date, unknown id or no version at that date).
     """
-    at = utc_midnight("order_date")
-    with_customer = as_of_join(
-        orders, dim_customer, "customer_id", "customer_id", at,
-        [("customer_key", "customer_key"), ("__START_AT", "customer_version_start"),
-         ("region", "customer_region"), ("abc_class", "customer_abc_class")],
-    )
-    return as_of_join(
-        with_customer, dim_product, "product_id", "product_id", at,
-        [("product_key", "product_key"), ("__START_AT", "product_version_start"),
-         ("category", "product_category"), ("reference_price", "product_reference_price")],
+    return resolve_dimension_keys(
+        orders,
+        utc_midnight("order_date"),
+        [
+            (dim_customer, "customer_id", "customer_id",
+             [("customer_key", "customer_key"), ("__START_AT", "customer_version_start"),
+              ("region", "customer_region"), ("abc_class", "customer_abc_class")]),
+            (dim_product, "product_id", "product_id",
+             [("product_key", "product_key"), ("__START_AT", "product_version_start"),
+              ("category", "product_category"), ("reference_price", "product_reference_price")]),
+        ],
     )
 
 

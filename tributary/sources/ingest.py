@@ -47,6 +47,25 @@ def _relative(path_col: F.Column, landing_root: str) -> F.Column:
     return F.substring_index(path_col, marker, -1)
 
 
+def file_lineage(df: DataFrame, landing_root: str, path: str = "__path", mtime: str = "__mtime") -> DataFrame:
+    """Add ``_source_file`` (relative to the landing root), ``_source_file_modified_at`` and ``_ingested_at``."""
+    return df.withColumns(
+        {
+            "_source_file": _relative(F.col(path), landing_root),
+            "_source_file_modified_at": F.col(mtime),
+            "_ingested_at": F.current_timestamp(),
+        }
+    ).drop(path, mtime)
+
+
+def read_increment(spark: SparkSession, layout: Layout, feed: str) -> DataFrame | None:
+    """A stream of the rows appended to a raw table since the reading query's last run."""
+    schema = raw_schema(spark, layout, feed)
+    if schema is None or not fs.has_files(spark, layout.bronze(feed)):
+        return None
+    return spark.readStream.schema(schema).parquet(layout.bronze(feed))
+
+
 def raw_schema(spark: SparkSession, layout: Layout, feed: str) -> T.StructType | None:
     """The raw table's schema: feed fields, corrupt-record text, lineage, batch."""
     stored = schemas.current(spark, layout.schema_dir(feed))
@@ -87,12 +106,7 @@ def _load_batch(spark: SparkSession, layout: Layout, feed: str, landing_root: st
         ).alias("__r"),
         "__path", "__mtime",
     )
-    out = parsed.select(
-        "__r.*",
-        _relative(F.col("__path"), landing_root).alias("_source_file"),
-        F.col("__mtime").alias("_source_file_modified_at"),
-        F.current_timestamp().alias("_ingested_at"),
-    )
+    out = file_lineage(parsed.select("__r.*", "__path", "__mtime"), landing_root)
     out.write.mode("overwrite").parquet(f"{layout.bronze(feed)}/{BATCH}={int(batch_id)}")
 
 

@@ -21,7 +21,7 @@ from tributary.functions.clock import load_clock
 from tributary.plans import customers, facts, inventory, orders, products
 from tributary.plans.warehouse import CHANNELS
 from tributary.sources.feeds import CUSTOMER_FEEDS, FEEDS, PRODUCT_FEEDS
-from tributary.sources.ingest import BATCH, _finish, raw_schema, read_raw_table
+from tributary.sources.ingest import BATCH, _finish, read_increment, read_raw_table
 from tributary.streaming import fs
 from tributary.streaming.buckets import (
     BUCKET,
@@ -69,10 +69,9 @@ class Flows:
 
     def _stream(self, name: str, feed: str, handle: Callable[[DataFrame, int], None], stop_early: bool = False) -> bool:
         """Run one flow over the new rows of a raw table; False if the table is empty."""
-        schema = raw_schema(self.spark, self.layout, feed)
-        if schema is None or not fs.has_files(self.spark, self.layout.bronze(feed)):
+        stream = read_increment(self.spark, self.layout, feed)
+        if stream is None:
             return False
-        stream = self.spark.readStream.schema(schema).parquet(self.layout.bronze(feed))
         query = (
             stream.writeStream.queryName(name)
             .option("checkpointLocation", self.gen.checkpoint(name))
@@ -113,10 +112,9 @@ class Flows:
         restart keeps deduplicating; there is no watermark, hence nothing is
         dropped for lateness and the state grows with distinct events.
         """
-        schema = raw_schema(self.spark, self.layout, feed)
-        if schema is None:
+        stream = read_increment(self.spark, self.layout, feed)
+        if stream is None:
             return
-        stream = self.spark.readStream.schema(schema).parquet(self.layout.bronze(feed))
         accepted = orders.evaluate(stream).where(F.col("_rejection_reason").isNull())
         events = accepted.select("order_id", "_source_file_modified_at").dropDuplicates(
             ["order_id", "_source_file_modified_at"]
