@@ -33,10 +33,14 @@ def typed_counts(raw: DataFrame) -> DataFrame:
     )
 
 
-def current_inventory(counts: DataFrame, clock: Clock = load_clock) -> DataFrame:
-    """SCD Type 1 on (sku, warehouse_id) by business time; ties to more stock, then later file name."""
+def current_inventory(counts: DataFrame, clock: Clock = load_clock, keep_ties: bool = False) -> DataFrame:
+    """SCD Type 1 on (sku, warehouse_id) by business time; ties to more stock, then later file name.
+
+    ``keep_ties`` keeps ``_source_file`` so a stored table can be upserted again.
+    """
     latest = scd1_upsert(counts, KEYS, greatest_first(["updated_at", "quantity_on_hand", "_source_file"]))
-    return latest.withColumn("_updated_at", clock()).select(*CURRENT_COLUMNS)
+    extra = ["_source_file"] if keep_ties else []
+    return latest.withColumn("_updated_at", clock()).select(*CURRENT_COLUMNS, *extra)
 
 
 def snapshot(current: DataFrame) -> DataFrame:

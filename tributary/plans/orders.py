@@ -66,14 +66,18 @@ def change_log(events: DataFrame) -> DataFrame:
     return dedupe_events(events, "order_id", SEQUENCE, greatest_first(TIE_BREAK))
 
 
-def current_orders(log: DataFrame, clock: Clock = load_clock) -> DataFrame:
+def current_orders(log: DataFrame, clock: Clock = load_clock, keep_ties: bool = False) -> DataFrame:
     """SCD Type 1: the latest event of every order.
 
-    ``log`` may hold several rows per (order, file time) - typed events or a
-    change log appended over many batches; the same order picks the winner.
+    ``log`` may hold several rows per (order, file time) - typed events, a
+    change log appended over many batches, or a stored current table plus
+    new events (the upsert is associative); the same order picks the
+    winner.  ``keep_ties`` keeps the raw tie-break values, so a stored
+    current table can take part in the next upsert.
     """
     latest = scd1_upsert(log, "order_id", greatest_first((SEQUENCE,) + TIE_BREAK))
-    return latest.withColumn("_updated_at", clock()).select(*CURRENT_COLUMNS)
+    extra = [_RAW_DATE, _RAW_QUANTITY] if keep_ties else []
+    return latest.withColumn("_updated_at", clock()).select(*CURRENT_COLUMNS, *extra)
 
 
 def public_log(log: DataFrame) -> DataFrame:

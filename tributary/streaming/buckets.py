@@ -75,3 +75,27 @@ def write_notice(spark: SparkSession, path: str, flow: str, batch_id: int, selec
     """Record which buckets a batch touched, for a downstream flow to pick up."""
     df = spark.createDataFrame([(int(b),) for b in selected], "bucket INT")
     df.coalesce(1).write.mode("overwrite").parquet(f"{path}/flow={flow}/batch={int(batch_id)}")
+
+
+def upsert(
+    spark: SparkSession,
+    target: str,
+    events: DataFrame,
+    compute: Callable[[DataFrame], DataFrame],
+    keys: Sequence[str],
+    buckets: int,
+    selected: Sequence[int],
+) -> None:
+    """Merge a batch of events into the touched buckets of an SCD1 target.
+
+    The upsert is associative (latest of latest), so the stored rows of the
+    touched buckets plus the new events give the new state; the cost is the
+    size of the touched buckets, not of the whole change history.  Running
+    it twice for one batch gives the same result.
+    """
+    current = read_buckets(spark, target, selected)
+    rows = events
+    if current is not None:
+        rows = current.drop(BUCKET, "_updated_at").unionByName(events, allowMissingColumns=True)
+    result = compute(rows)
+    _dynamic_overwrite(result.withColumn(BUCKET, bucket_of(keys, buckets)), target, [BUCKET])

@@ -29,6 +29,7 @@ from tributary.streaming.buckets import (
     read_buckets,
     rebuild,
     touched_buckets,
+    upsert,
     write_notice,
 )
 from tributary.streaming.layout import Generation, Layout
@@ -98,9 +99,8 @@ class Flows:
             append_log(events, log_path, ["order_id"], n, feed, bid)
             touched = touched_buckets(events, ["order_id"], n)
             if touched:
-                log = read_buckets(self.spark, log_path, touched)
-                rebuild(self.spark, target, log, orders.current_orders,
-                        ["order_id"], n)
+                upsert(self.spark, target, events, lambda rows: orders.current_orders(rows, keep_ties=True),
+                       ["order_id"], n, touched)
             raw.unpersist()
 
         self._stream(f"current_{feed}", feed, handle, stop_early)
@@ -241,14 +241,18 @@ class Flows:
             append_log(counts, log_path, keys, n, feed, bid)
             touched = touched_buckets(counts, keys, n)
             if touched:
-                rebuild(self.spark, target, read_buckets(self.spark, log_path, touched),
-                        inventory.current_inventory, keys, n)
+                upsert(self.spark, target, counts.drop("_source_file_modified_at"),
+                       lambda rows: inventory.current_inventory(rows, keep_ties=True), keys, n, touched)
             raw.unpersist()
 
         self._stream("inventory_current", feed, handle, stop_early)
 
+    def current_inventory(self) -> DataFrame | None:
+        df = _read(self.spark, self.gen.table("silver_operations", "inventory"))
+        return None if df is None else df.select(*inventory.CURRENT_COLUMNS)
+
     def inventory_snapshot(self) -> None:
-        current = _read(self.spark, self.gen.table("silver_operations", "inventory"))
+        current = self.current_inventory()
         if current is not None:
             inventory.snapshot(current).write.mode("overwrite").parquet(
                 self.gen.table("gold_operations", "inventory_snapshot")
