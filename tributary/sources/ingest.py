@@ -110,24 +110,20 @@ def _load_batch(spark: SparkSession, layout: Layout, feed: str, landing_root: st
     out.write.mode("overwrite").parquet(f"{layout.bronze(feed)}/{BATCH}={int(batch_id)}")
 
 
-def ingest_feed(
+def start_ingest(
     spark: SparkSession,
     landing_root: str,
     layout: Layout,
     feed: str,
     max_files_per_run: int | None = MAX_FILES_PER_BATCH,
-    stop_after_first_batch: bool = False,
-) -> None:
-    """Load the feed's new files; returns when they are all loaded.
+):
+    """Start loading the feed's new files; returns the running query, or None if the feed has no folder yet.
 
     ``max_files_per_run`` caps the files of one micro-batch (a run takes as
     many batches as it needs), which bounds the file list a batch handles.
-
-    ``stop_after_first_batch`` stops the run after its first micro-batch, as
-    an interrupted run would; the next run resumes from the checkpoint.
     """
     if not fs.exists(spark, landing_dir(landing_root, feed)):
-        return
+        return None
     # Recursive lookup lists the dated folders in parallel; a glob would walk
     # them one by one on the driver.
     reader = (
@@ -143,14 +139,31 @@ def ingest_feed(
         F.col("_metadata.file_path").alias("__path"),
         F.col("_metadata.file_modification_time").alias("__mtime"),
     )
-    query = (
+    return (
         stream.writeStream.queryName(f"ingest_{feed}")
         .option("checkpointLocation", layout.bronze_checkpoint(feed))
         .foreachBatch(lambda df, bid: _load_batch(spark, layout, feed, landing_root, df, bid))
         .trigger(availableNow=True)
         .start()
     )
-    _finish(query, stop_after_first_batch)
+
+
+def ingest_feed(
+    spark: SparkSession,
+    landing_root: str,
+    layout: Layout,
+    feed: str,
+    max_files_per_run: int | None = MAX_FILES_PER_BATCH,
+    stop_after_first_batch: bool = False,
+) -> None:
+    """Load the feed's new files; returns when they are all loaded.
+
+    ``stop_after_first_batch`` stops the run after its first micro-batch, as
+    an interrupted run would; the next run resumes from the checkpoint.
+    """
+    query = start_ingest(spark, landing_root, layout, feed, max_files_per_run)
+    if query is not None:
+        _finish(query, stop_after_first_batch)
 
 
 def _finish(query, stop_after_first_batch: bool) -> None:
@@ -167,6 +180,13 @@ def _finish(query, stop_after_first_batch: bool) -> None:
 
 
 def ingest_feeds(spark: SparkSession, landing_root: str, layout: Layout, feeds=None, **kwargs) -> None:
-    """Load every feed's new files, one stream and checkpoint per feed."""
-    for feed in feeds or FEEDS:
-        ingest_feed(spark, landing_root, layout, feed, **kwargs)
+    """Load every feed's new files, one stream and checkpoint per feed.
+
+    The feeds' streams are independent (own checkpoint, own raw table), so
+    they run side by side in the session and the call returns when all are
+    done.
+    """
+    queries = [start_ingest(spark, landing_root, layout, feed, **kwargs) for feed in feeds or FEEDS]
+    for query in queries:
+        if query is not None:
+            _finish(query, False)
