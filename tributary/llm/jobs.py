@@ -5,20 +5,35 @@ Every function takes a session and the folder that holds the tables as Parquet.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from uuid import uuid4
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tributary.llm.common import table
+from tributary.llm import language_model
+from tributary.llm.common import shared_folder, small_enough, table
 from tributary.llm.decontaminate import benchmark_overlap
 from tributary.llm.exact_dedup import exact_duplicates
 from tributary.llm.mixture import mix_sources
+from tributary.llm.pseudonyms import pseudonymised
+from tributary.llm.quality import QualityClassifier, fit_quality_classifier
 from tributary.llm.sharding import shard_rows
 from tributary.llm.simhash import near_duplicates
+from tributary.llm.toxicity import fit_lexicon, toxicity
+from tributary.llm.warc import read_archives, write_archives
 
 SHARDS = 16
 BENCHMARK_WINDOW = 10
 SHINGLE_WORDS = 3
 MAX_BITS = 3
+TOXIC_FROM = 0.7
+#: Session setting with the secret that pseudonyms depend on; without it they are only safe for trying things out.
+PSEUDONYM_KEY = "spark.tributary.pseudonymKey"
+
+
+def _fold(doc_id: Column, folds: int, fold: int) -> Column:
+    """Whether a document is in one of ``folds`` parts that its identifier decides."""
+    return F.coalesce(F.crc32(doc_id.cast("string")) % folds == fold, F.lit(False))
 
 
 def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,3 +75,46 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training mixture: documents repeated or left out so that small sources weigh more than their size."""
     return mix_sources(table(spark, data_dir, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document, by a lexicon learned from two thirds of the labelled ones."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text", _fold(F.col("doc_id"), 3, 1).alias("held_out"))
+    labels = table(spark, data_dir, "labels").select("doc_id", "toxic").where("toxic is not null")
+    lexicon = fit_lexicon(docs.where("not held_out").join(small_enough(labels, 1_000_000), "doc_id"))
+    scored = docs.select("doc_id", "held_out", toxicity(F.col("text"), lexicon).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
+
+
+def page_archive_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages to compressed web archives and list the records that the archives hold."""
+    pages = table(spark, data_dir, "pages")
+    found = read_archives(write_archives(pages, f"{shared_folder(spark)}/archives-{uuid4().hex}"))
+    kind = pages.schema["page_id"].dataType
+    return found.withColumns({c: F.col(c).cast(kind) for c in ("page_id", "refers_to")})
+
+
+def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with valid personal numbers, dates and addresses replaced by linked pseudonyms."""
+    changed = pseudonymised(F.col("text"), spark.conf.get(PSEUDONYM_KEY, "not a secret"))
+    docs = table(spark, data_dir, "documents").select("doc_id", changed.alias("changed"))
+    return docs.select("doc_id", "changed.text", F.size("changed.found").alias("n_replaced"), "changed.found")
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log-probability of every document under a model learned from six sevenths of them."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text", _fold(F.col("doc_id"), 7, 2).alias("held_out"))
+    return language_model.score(docs, language_model.fit(docs))
+
+
+def quality_classifier(docs: DataFrame, labels: DataFrame) -> QualityClassifier:
+    """A classifier that trusts the documents labelled as good."""
+    good = labels.where("quality = 1").select("doc_id").distinct()
+    return fit_quality_classifier(docs.join(small_enough(good, 1_000_000), "doc_id").select("doc_id", "text", "lang"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Perplexity of every document, and whether its language's limit accepts it."""
+    docs = table(spark, data_dir, "documents")
+    judged = quality_classifier(docs, table(spark, data_dir, "labels")).judge(docs)
+    return judged.select("doc_id", "lang", "quality.perplexity", "quality.limit", "quality.kept")
