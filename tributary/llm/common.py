@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -33,3 +33,9 @@ def small_enough(df: DataFrame, rows: int = 100_000) -> DataFrame:
     Meant for tables of short columns that are already computed, since it counts them.
     """
     return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df
+
+
+def hashed_sample(df: DataFrame, key: Column, rows: int) -> DataFrame:
+    """About ``rows`` rows of ``df``, or all if there are fewer: those for which a hash of ``key`` is small."""
+    share = rows / max(df.count(), 1)
+    return df if share >= 1 else df.where(F.shiftrightunsigned(F.xxhash64(F.lit("sample"), key), 1) < int(share * 2**63))

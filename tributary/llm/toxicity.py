@@ -13,7 +13,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Labelled documents of each class that the lexicon is fitted on, at most.
+from tributary.llm.common import hashed_sample
+
+#: Labelled documents of each class that the lexicon is fitted on, about, if there are more.
 SAMPLE = 15_000
 #: Letters of other scripts that look like Latin ones, digits and signs that stand for letters.
 LOOKALIKES = dict(zip("асеорхуіѕјԁкмтвнαοερκντυ013457@$", "aceopxyisjdkmtbhaoepkvtuoieast" + "as"))
@@ -121,13 +123,13 @@ def _counted(sample: DataFrame, count) -> DataFrame:
 def fit_lexicon(labelled: DataFrame, sample: int = SAMPLE) -> Lexicon:
     """Learn stems, exception phrases and the threshold from columns ``doc_id``, ``text`` and ``toxic``.
 
-    Uses at most ``sample`` documents of each class, chosen by a hash of their
+    Uses about ``sample`` documents of each class, chosen by a hash of their
     identifiers.  Rows without a label are ignored; without toxic rows the
     lexicon is empty and every score zero.
     """
-    chosen = labelled.where("toxic is not null").select("text", F.col("toxic").cast("boolean"), F.xxhash64("doc_id").alias("order"))
-    toxic = chosen.where("toxic").orderBy("order").limit(sample)
-    chosen = toxic.unionByName(chosen.where("not toxic").orderBy("order").limit(sample)).select("text", "toxic").cache()
+    known = labelled.select("doc_id", "text", F.col("toxic").cast("boolean"))
+    classes = [hashed_sample(known.where(c), F.col("doc_id"), sample) for c in ("toxic", "not toxic")]
+    chosen = classes[0].unionByName(classes[1]).select("text", "toxic").cache()
     sizes = {r.toxic: r["count"] for r in chosen.groupBy("toxic").count().collect()}
     n_toxic, n_clean = sizes.get(True, 0), sizes.get(False, 0)
 
