@@ -145,30 +145,16 @@ def approx_amount_quantiles(current: DataFrame, accuracy: int = 10000) -> DataFr
     )
 
 
-def approx_distinct_customers_by_month(current: DataFrame, exact_below: int = 2000, rsd: float = 0.01) -> DataFrame:
-    """Distinct ordering customers per channel and month.
+def approx_distinct_customers_by_month(current: DataFrame, log_size: int = 14) -> DataFrame:
+    """Distinct ordering customers per channel and month, from one sketch per group.
 
-    A HyperLogLog++ sketch (fixed-size buffer, merged map-side) estimates
-    every group.  Groups whose estimate is small are recounted exactly by a
-    two-level aggregate over just their rows, so small groups are exact and
-    large ones cost one sketch each.
+    A theta sketch keeps up to 2 ** ``log_size`` hashes: groups with fewer
+    customers are exact, larger ones are off by a fraction of a percent.
+    Sketches are merged map-side, so a large month is no large shuffle.
     """
     keyed = current.select("order_source", month_of("order_date").alias("month"), "customer_id")
-    groups = ["order_source", "month"]
-    est = keyed.groupBy(*groups).agg(F.approx_count_distinct("customer_id", rsd).alias("__est"))
-    small = est.where(F.col("__est") < exact_below).select(*groups)
-    exact = (
-        keyed.where(F.col("customer_id").isNotNull())
-        .join(F.broadcast(small), [keyed[g].eqNullSafe(small[g]) for g in groups], "left_semi")
-        .select(*groups, "customer_id").distinct()
-        .groupBy(*groups).agg(F.count(F.lit(1)).alias("__exact"))
-    )
-    out = est.join(exact, [est[g].eqNullSafe(exact[g]) for g in groups], "left").select(
-        est["order_source"], est["month"],
-        F.when(est["__est"] < exact_below, F.coalesce(exact["__exact"], F.lit(0))).otherwise(est["__est"])
-        .cast("bigint").alias("customers_estimate"),
-    )
-    return out
+    estimate = F.expr(f"theta_sketch_estimate(theta_sketch_agg(customer_id, {log_size}))")
+    return keyed.groupBy("order_source", "month").agg(estimate.cast("bigint").alias("customers_estimate"))
 
 
 def approx_top_products_by_units(current: DataFrame, top: int = 20) -> DataFrame:

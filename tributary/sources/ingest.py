@@ -5,13 +5,17 @@ A file stream over the feed's landing folder tracks which files are new
 
 1. lists the batch's files (bounded by ``max_files_per_run``),
 2. widens the remembered feed schema with the types of just those files,
-3. parses every line with that schema; a line that is not valid JSON keeps
-   its text in ``_corrupt_record``,
+3. splits every line into the fields of that schema; a line that is not valid
+   JSON keeps its text in ``_corrupt_record``,
 4. adds lineage (``_source_file`` relative to the landing root,
    ``_source_file_modified_at``, ``_ingested_at``) and overwrites the raw
    table's partition for this batch, so a retried batch replaces itself.
 
 A run with no new file runs no batch and writes nothing.
+
+Field values are stored as the text they were delivered as and get the
+remembered types when they are read.  So a field whose type widens later
+needs no rewrite of what is stored.
 """
 
 from __future__ import annotations
@@ -60,19 +64,30 @@ def file_lineage(df: DataFrame, landing_root: str, path: str = "__path", mtime:
 
 def read_increment(spark: SparkSession, layout: Layout, feed: str) -> DataFrame | None:
     """A stream of the rows appended to a raw table since the reading query's last run."""
-    schema = raw_schema(spark, layout, feed)
-    if schema is None or not fs.has_files(spark, layout.bronze(feed)):
-        return None
-    return spark.readStream.schema(schema).parquet(layout.bronze(feed))
+    return _read_typed(spark, layout, feed, spark.readStream)
+
+
+def _as_text(schema: T.StructType) -> list[T.StructField]:
+    return [T.StructField(f.name, T.StringType(), True) for f in schema.fields]
 
 
-def raw_schema(spark: SparkSession, layout: Layout, feed: str) -> T.StructType | None:
-    """The raw table's schema: feed fields, corrupt-record text, lineage, batch."""
+def _typed(field: T.StructField) -> F.Column:
+    """A stored text as a value of the field's type."""
+    text = F.col(f"`{field.name}`")
+    if isinstance(field.dataType, T.StringType):
+        return text
+    if isinstance(field.dataType, (T.StructType, T.ArrayType)):
+        return F.from_json(text, field.dataType).alias(field.name)
+    return F.trim(text, F.lit('"')).try_cast(field.dataType).alias(field.name)  # NaN is kept with quotes
+
+
+def _read_typed(spark: SparkSession, layout: Layout, feed: str, reader) -> DataFrame | None:
+    """Feed fields in their remembered types, corrupt-record text, lineage and batch."""
     stored = schemas.current(spark, layout.schema_dir(feed))
-    if stored is None:
+    if stored is None or not fs.has_files(spark, layout.bronze(feed)):
         return None
-    return T.StructType(
-        list(stored.fields)
+    physical = T.StructType(
+        _as_text(stored)
         + [
             T.StructField(schemas.CORRUPT, T.StringType(), True),
             T.StructField("_source_file", T.StringType(), True),
@@ -81,15 +96,13 @@ def raw_schema(spark: SparkSession, layout: Layout, feed: str) -> T.StructType |
             T.StructField(BATCH, T.LongType(), True),
         ]
     )
+    others = physical.names[len(stored.fields):]
+    return reader.schema(physical).parquet(layout.bronze(feed)).select(*map(_typed, schemas.settled(stored).fields), *others)
 
 
 def read_raw_table(spark: SparkSession, layout: Layout, feed: str) -> DataFrame | None:
     """The raw table as loaded so far, with the widest remembered schema."""
-    schema = raw_schema(spark, layout, feed)
-    path = layout.bronze(feed)
-    if schema is None or not fs.has_files(spark, path):
-        return None
-    return spark.read.schema(schema).parquet(path)
+    return _read_typed(spark, layout, feed, spark.read)
 
 
 def _load_batch(spark: SparkSession, layout: Layout, feed: str, landing_root: str, batch: DataFrame, batch_id: int):
@@ -98,7 +111,7 @@ def _load_batch(spark: SparkSession, layout: Layout, feed: str, landing_root: st
     if not paths:
         return
     stored = schemas.evolve(spark, layout.schema_dir(feed), feed, paths)
-    parse_schema = T.StructType(list(stored.fields) + [T.StructField(schemas.CORRUPT, T.StringType(), True)])
+    parse_schema = T.StructType(_as_text(stored) + [T.StructField(schemas.CORRUPT, T.StringType(), True)])
     parsed = lines.select(
         F.from_json(
             "value", parse_schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": schemas.CORRUPT,

@@ -4,7 +4,8 @@ Each run infers the types of the files it is about to load (a distributed
 pass over those files only) and merges them into the stored schema.  The
 stored schema only grows: new fields are appended as nullable and types
 only widen (bigint -> double -> string; boolean with anything else ->
-string).  A field that is null everywhere is a string.
+string).  A field that was null so far is stored without a type, so that its
+first value decides; until then it reads as a string.
 """
 
 from __future__ import annotations
@@ -50,27 +51,34 @@ def merge(old: T.StructType, new: T.StructType) -> T.StructType:
         else:
             index[f.name] = len(out)
             out.append(T.StructField(f.name, f.dataType, True))
-    return T.StructType([T.StructField(f.name, _settle(f.dataType), True) for f in out])
+    return T.StructType(out)
 
 
-def _settle(t: T.DataType) -> T.DataType:
-    return T.StringType() if isinstance(t, T.NullType) else t
+def settled(schema: T.StructType) -> T.StructType:
+    """``schema`` as it is read: fields without a type yet are strings."""
+    untyped = T.NullType()
+    return T.StructType([T.StructField(f.name, T.StringType() if f.dataType == untyped else f.dataType, True) for f in schema.fields])
 
 
-def infer(spark: SparkSession, paths: list[str] | str) -> T.StructType:
+def infer(spark: SparkSession, paths: list[str] | str, texts: frozenset[str] = frozenset()) -> T.StructType:
     """Infer NDJSON types: integers as bigint, other numbers (and NaN) as double.
 
     Text stays text even when it looks like a number or a date.  Lines that
-    are not JSON are ignored for inference.
+    are not JSON are ignored for inference.  Spark calls fields without any
+    value strings too; a second pass tells them apart and leaves them without
+    a type.  It is skipped if all strings are among ``texts``, known to be text.
     """
-    df = (
+    reader = (
         spark.read.option("mode", "DROPMALFORMED")
         .option("prefersDecimal", "false")
         .option("inferTimestamp", "false")
         .option("allowNonNumericNumbers", "true")
-        .json(paths)
     )
-    return T.StructType([f for f in df.schema.fields if f.name != CORRUPT])
+    fields = [f for f in reader.json(paths).schema.fields if f.name != CORRUPT]
+    unsure = {f.name for f in fields if f.dataType == T.StringType()} - texts
+    if unsure:
+        unsure -= set(reader.option("dropFieldIfAllNull", "true").json(paths).schema.names)
+    return T.StructType([T.StructField(f.name, T.NullType(), True) if f.name in unsure else f for f in fields])
 
 
 def load(spark: SparkSession, path: str) -> T.StructType | None:
@@ -95,9 +103,9 @@ def current(spark: SparkSession, directory: str) -> T.StructType | None:
 def evolve(spark: SparkSession, directory: str, feed: str, new_files: list[str] | str) -> T.StructType:
     """Merge the types of ``new_files`` into the feed's stored schema and return it."""
     stored = current(spark, directory)
-    inferred = infer(spark, new_files)
+    texts = frozenset(f.name for f in stored or () if f.dataType == T.StringType())
+    inferred = infer(spark, new_files, texts)
     merged = inferred if stored is None else merge(stored, inferred)
-    merged = T.StructType([T.StructField(f.name, _settle(f.dataType), True) for f in merged.fields])
     if stored is None or merged != stored:
         remember(spark, directory, feed, merged)
     return merged
@@ -105,7 +113,7 @@ def evolve(spark: SparkSession, directory: str, feed: str, new_files: list[str]
 
 def describe(schema: T.StructType) -> list[tuple[str, str]]:
     """(column, type) pairs in the stored order."""
-    return [(f.name, f.dataType.simpleString()) for f in schema.fields]
+    return [(f.name, f.dataType.simpleString()) for f in settled(schema).fields]
 
 
 def schema_rows(spark: SparkSession, feed_schemas: dict[str, T.StructType]) -> DataFrame:
