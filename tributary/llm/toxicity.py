@@ -112,8 +112,8 @@ def _counted(sample: DataFrame, count) -> DataFrame:
     def batches(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             for toxic, texts in frame.groupby("toxic")["text"]:
-                terms = count(texts)
-                yield pd.DataFrame({"term": list(terms), "toxic": bool(toxic), "n": list(terms.values())})
+                if terms := count(texts):
+                    yield pd.DataFrame({"term": list(terms), "toxic": bool(toxic), "n": list(terms.values())})
 
     counted = sample.mapInPandas(batches, "term string, toxic boolean, n long")
     n = F.sum(F.when(F.col("toxic"), F.col("n")).otherwise(0))
