@@ -103,7 +103,7 @@ def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log-probability of every document under a model learned from six sevenths of them."""
-    docs = table(spark, data_dir, "documents").select("doc_id", "text", _fold(F.col("doc_id"), 7, 2).alias("held_out"))
+    docs = table(spark, data_dir, "documents").select("doc_id", "text", "lang", _fold(F.col("doc_id"), 7, 2).alias("held_out"))
     return language_model.score(docs, language_model.fit(docs))
 
 
