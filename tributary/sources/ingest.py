@@ -35,6 +35,7 @@ MAX_FILES_PER_BATCH = 20000
 # A file older than this, relative to the newest file seen, would be
 # skipped by the file source; deliveries can be years apart, so keep all.
 MAX_FILE_AGE = "3650000d"
+LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def landing_dir(landing_root: str, feed: str) -> str:
@@ -123,6 +124,16 @@ def _load_batch(spark: SparkSession, layout: Layout, feed: str, landing_root: st
     out.write.mode("overwrite").parquet(f"{layout.bronze(feed)}/{BATCH}={int(batch_id)}")
 
 
+def _list_in_few_tasks(spark: SparkSession) -> None:
+    """List dated folders in as many tasks as can run at once, unless the session says otherwise.
+
+    Spark starts a task for each folder, which takes far longer than listing
+    the few files of one day; and every start of a stream lists them all.
+    """
+    if spark.conf.get(LISTING_TASKS, None) is None:
+        spark.conf.set(LISTING_TASKS, str(spark.sparkContext.defaultParallelism))
+
+
 def start_ingest(
     spark: SparkSession,
     landing_root: str,
@@ -137,6 +148,7 @@ def start_ingest(
     """
     if not fs.exists(spark, landing_dir(landing_root, feed)):
         return None
+    _list_in_few_tasks(spark)
     # Recursive lookup lists the dated folders in parallel; a glob would walk
     # them one by one on the driver.
     reader = (
