@@ -1,9 +1,7 @@
 import re
 
-import pytest
 from pyspark.sql import functions as F
 
-from tributary.llm import decontaminate
 from tributary.llm.decontaminate import benchmark_overlap
 
 WORD = re.compile("[^\\x00-\\x2F\\x3A-\\x60\\x7B-\\x7F]+")
@@ -55,7 +53,9 @@ def test_proximity_allows_moved_words_only(spark):
     assert [bool(h) for _, h, _ in overlap(docs, benchmark, slop=1)] == [True, True, False, False, False]
 
 
-def test_too_large_a_benchmark_is_refused(spark, odd_docs, monkeypatch):
-    monkeypatch.setattr(decontaminate, "MAX_BENCHMARK_WORDS", 3)
-    with pytest.raises(ValueError):
-        overlap(odd_docs, spark.createDataFrame([("q", "a b c d")], "item_id string, text string"))
+def test_a_benchmark_of_millions_of_words_is_searched(spark):
+    # Item i has the made-up words i*1000 to i*1000+999.
+    benchmark = spark.range(5_100).selectExpr("id AS item_id", "array_join(sequence(id * 1000, id * 1000 + 999), ' ') AS text")
+    texts = [" ".join(map(str, range(at, at + 12))) for at in (500, 5_099_500, 5_098_994)]
+    docs = spark.createDataFrame([(f"see {t} there",) for t in texts], "text string")
+    assert overlap(docs, benchmark) == [(14, 12, ["0"]), (14, 12, ["5099"]), (14, 0, [])]

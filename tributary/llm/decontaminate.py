@@ -3,15 +3,13 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Words of a benchmark that one run may search for; larger suites are searched in several runs.
-MAX_BENCHMARK_WORDS = 5_000_000
 #: Lower-cases A-Z and turns every ASCII character other than letters and digits into a space.
 FOLD = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
 
@@ -20,17 +18,57 @@ def words(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "replace").translate(FOLD).split()
 
 
+def _keys(stream: np.ndarray, begins: np.ndarray, length: int) -> np.ndarray:
+    """A hash of the ``length`` term numbers from each of ``begins`` on."""
+    keys = np.zeros(len(begins), np.uint64)
+    for offset in range(length):
+        keys = keys * np.uint64(0x9E3779B97F4A7C15) + stream[begins + offset].astype(np.uint64)
+        keys ^= keys >> np.uint64(29)
+    return keys
+
+
 class Passages:
-    """The windows of all benchmark items, as rows of term numbers grouped by their length."""
+    """The windows of all benchmark items: term numbers laid end to end, and where windows of each length begin, by key."""
 
     def __init__(self, items: Iterable[tuple[str | None, str | None]], window: int):
         self.terms: dict[bytes, int] = {}
-        rows: dict[int, dict[tuple[int, ...], set[str]]] = defaultdict(lambda: defaultdict(set))
+        self.names: list[str | None] = []
+        streams, starts, at = [np.zeros(0, np.int32)], [], 0
+        begins: dict[int, list[np.ndarray]] = defaultdict(list)
         for item, text in items:
             ids = [self.terms.setdefault(w, len(self.terms) + 1) for w in words(text)]
-            for at in range(max(len(ids) - window, 0) + 1 if ids else 0):
-                rows[min(len(ids), window)][tuple(ids[at : at + window])].add(item)
-        self.windows = {n: (np.array(list(of)), list(of.values())) for n, of in rows.items()}
+            if ids:
+                begins[min(len(ids), window)].append(np.arange(at, at + max(len(ids) - window, 0) + 1))
+                streams.append(np.array(ids, np.int32))
+                self.names.append(item)
+                starts.append(at)
+                at += len(ids)
+        self.stream, self.starts = np.concatenate(streams), np.array(starts, np.int64)
+        self.windows: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+        for length, parts in begins.items():
+            of = np.concatenate(parts)
+            keys = _keys(self.stream, of, length)
+            order = np.argsort(keys, kind="stable")
+            self.windows[length] = keys[order], of[order]
+
+    def candidates(self, length: int, index: Postings, slop: int) -> Iterator[tuple[np.ndarray, set[str | None]]]:
+        """Different windows of this length that may be in the documents of ``index``, with the items they come from."""
+        keys, begins = self.windows[length]
+        if slop:
+            held = np.ones(len(begins), bool)
+            for offset in range(length):
+                held &= index.counts[self.stream[begins + offset]] > 0
+            found = begins[held]
+        else:
+            known = np.concatenate([[0], np.cumsum(index.stream > 0)])
+            there = np.flatnonzero(known[length:] - known[:-length] == length)
+            wanted = np.unique(_keys(index.stream, there, length))
+            found = begins[np.isin(keys, wanted)] if len(wanted) else begins[:0]
+        of: dict[bytes, set[str | None]] = defaultdict(set)
+        for begin, item in zip(found, np.searchsorted(self.starts, found, side="right") - 1):
+            of[self.stream[begin : begin + length].tobytes()].add(self.names[item])
+        for window, items in of.items():
+            yield np.frombuffer(window, np.int32), items
 
 
 class Postings:
@@ -46,6 +84,7 @@ class Postings:
             self.lengths.append(len(found))
             at += len(found) + gap
         stream = np.concatenate(streams) if streams else np.zeros(0, np.int32)
+        self.stream = stream
         places = np.flatnonzero(stream)
         by_term = np.argsort(stream[places], kind="stable")
         self.places = places[by_term]
@@ -77,13 +116,13 @@ def overlaps(texts: Iterable[str | None], passages: Passages, slop: int = 0) ->
     inside = np.zeros(index.size + 1, np.int32)
     items: dict[int, set[str]] = defaultdict(set)
     starts = np.array(index.starts, dtype=np.int64)
-    for length, (windows, of) in passages.windows.items():
-        for i in np.flatnonzero(index.counts[windows].min(axis=1)):
-            begins = index.find(windows[i], slop)
+    for length in passages.windows:
+        for window, of in passages.candidates(length, index, slop):
+            begins = index.find(window, slop)
             np.add.at(inside, np.maximum(begins, 0), 1)
             np.add.at(inside, begins + length, -1)
             for doc in np.unique(np.searchsorted(starts, begins, side="right") - 1):
-                items[doc] |= of[i]
+                items[doc] |= of
     hit = np.concatenate([[0], np.cumsum(np.cumsum(inside) > 0)])
     return [
         (n, int(hit[at + n] - hit[at]), sorted(str(x) for x in items.get(doc, ()) if x is not None))
@@ -104,13 +143,10 @@ def benchmark_overlap(
 
     A null or empty text has no words; items without words match nothing, and a
     match of an item without an id counts words but names no item.  The
-    benchmark is read to the driver and sent to the tasks: one of more than
-    ``MAX_BENCHMARK_WORDS`` words is refused, to be searched part by part.
+    benchmark is read to the driver and sent to the tasks, as about 20 bytes
+    for each of its words besides its vocabulary.
     """
-    spoken = F.regexp_count(F.coalesce(F.col(text_col), F.lit("")), F.lit(r"\S+"))
-    if (benchmark.agg(F.sum(spoken)).first()[0] or 0) > MAX_BENCHMARK_WORDS:
-        raise ValueError(f"the benchmark has over {MAX_BENCHMARK_WORDS} words; search for it in several parts")
-    items = benchmark.select(F.col(item_col).cast("string"), text_col).collect()
+    items = benchmark.select(F.col(item_col).cast("string"), text_col).toLocalIterator()
     passages = benchmark.sparkSession.sparkContext.broadcast(Passages(map(tuple, items), window))
 
     @F.pandas_udf("n_words long, n_hit long, items array<string>")
