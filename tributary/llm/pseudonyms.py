@@ -58,7 +58,7 @@ def _card(text: str, key: bytes, back: bool) -> str | None:
 
 
 def _iban_number(country: str, account: str) -> int:
-    return int("".join(str(int(c, 36)) for c in account + country))
+    return int("".join(str(int(c, 36)) for c in account + country if c.isalnum()))
 
 
 def _iban(text: str, key: bytes, back: bool) -> str | None:
@@ -95,18 +95,34 @@ def _social(text: str, key: bytes, back: bool) -> str | None:
     return f"{area + 1 + (area >= 665):03d}-{group + 1:02d}-{serial + 1:04d}"
 
 
+def _written(day: date) -> tuple[bool, bool, bool]:
+    """What shows in how a day is written: one-digit day or month, and a day that can be no month."""
+    return day.day < 10, day.month < 10, day.day > 12
+
+
 def _date(text: str, key: bytes, back: bool) -> str | None:
-    """A day of 1900 to 2099, year first or last; the same day in any format gets the same day."""
+    """A day of 1900 to 2099; the same day in any format gets the same day.
+
+    The year is first or last.  Where it is last, the day is before the month
+    unless that is no date.  The new day has as many digits as the old one and
+    can be read in the same order, so that it can be restored.
+    """
     first, mark, second, third = re.match(r"(\d+)([-/.])(\d+)[-/.](\d+)", text).groups()
-    year, month, day = (first, second, third) if len(first) == 4 else (third, second, first)
-    try:
-        was = date(int(year), int(month), int(day))
-    except ValueError:
-        return None
-    if not FIRST_DAY <= was <= LAST_DAY:
-        return None
-    new = FIRST_DAY + timedelta(feistel((was - FIRST_DAY).days, (LAST_DAY - FIRST_DAY).days + 1, key, back))
-    return new.strftime(f"%Y{mark}%m{mark}%d" if len(first) == 4 else f"%d{mark}%m{mark}%Y")
+    orders = ["Ymd"] if len(first) == 4 else ["dmY", "mdY"]
+    for order in orders:
+        parts = dict(zip(order, (first, second, third)))
+        try:
+            was = date(int(parts["Y"]), int(parts["m"]), int(parts["d"]))
+        except ValueError:
+            continue
+        if not FIRST_DAY <= was <= LAST_DAY:
+            return None
+        new = was
+        while new is was or _written(new) != _written(was):
+            new = FIRST_DAY + timedelta(feistel((new - FIRST_DAY).days, (LAST_DAY - FIRST_DAY).days + 1, key, back))
+        values = {"Y": new.year, "m": new.month, "d": new.day}
+        return mark.join(str(values[c]).zfill(len(parts[c])) for c in order)
+    return None
 
 
 def _email(text: str, key: bytes, back: bool) -> str:
@@ -126,14 +142,27 @@ def _email(text: str, key: bytes, back: bool) -> str:
 
 #: What is looked for, in this order, with the function that validates and permutes it.
 KINDS: dict[str, tuple[str, Callable[[str, bytes, bool], str | None]]] = {
-    "date": (r"\d{4}([-/.])\d\d(?:\1)\d\d|\d\d([-/.])\d\d(?:\2)\d{4}", _date),
+    "date": (r"\d{4}([-/.])\d\d?(?:\1)\d\d?|\d\d?([-/.])\d\d?(?:\2)\d{4}", _date),
     "ip": (r"\d{1,3}(?:\.\d{1,3}){3}", _ip),
     "social": (r"\d{3}-\d\d-\d{4}", _social),
     "card": (r"\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}", _card),
     "phone": (r"\+\d{1,3}[ .-]?\(?\d{2,4}\)?(?:[ .-]?\d{2,4}){2,4}|\(\d{3}\) ?\d{3}-\d{4}|\d{3}-\d{3}-\d{4}", _phone),
 }
-NUMBERS = [(kind, re.compile(rf"(?<![\w.+-])(?:{pattern})(?![\w-]|\.\d)", re.ASCII), change) for kind, (pattern, change) in KINDS.items()]
-IBAN = ("iban", re.compile(r"\b[A-Z]{2}\d\d[A-Z0-9]{11,30}\b", re.ASCII), _iban)
+#: Card numbers in other groups, as 4-6-5; looked for last, since phone numbers beside other digits look alike.
+OTHER_CARDS = ("card", r"\d{3,19}(?:[ -]\d{3,19}){0,5}", _card)
+NUMBERS = [
+    (kind, re.compile(rf"(?<![\w.+-])(?:{pattern})(?![\w-]|\.\d)", re.ASCII), change)
+    for kind, pattern, change in [*((kind, *of) for kind, of in KINDS.items()), OTHER_CARDS]
+]
+#: Characters of a bank account number by country; they tell where one that is printed in groups ends.
+IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST",
+    26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV", 29: "BR EG PS QA UA",
+    30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+}
+GROUPED = "|".join(rf"(?:{of.replace(' ', '|')})\d\d(?:[ -]?[A-Z0-9]){{{n - 4}}}" for n, of in IBAN_LENGTHS.items())
+IBAN = ("iban", re.compile(rf"\b(?=[A-Z]{{2}}\d\d)(?:[A-Z]{{2}}\d\d[A-Z0-9]{{11,30}}|{GROUPED})\b", re.ASCII), _iban)
 EMAIL = ("email", re.compile(r"(?<![\w.+-])[A-Za-z0-9][A-Za-z0-9._+-]{0,63}@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}"), _email)
 #: Numbers of any kind have at least seven characters of this sort in a row.
 CANDIDATE = re.compile(r"[+(]?\d[\d ().+/-]{5,}\d")
