@@ -5,12 +5,15 @@ Every function takes a session and the folder that holds the tables as Parquet.
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tributary.llm import language_model
+from tributary.llm.collocations import collocations
 from tributary.llm.common import shared_folder, small_enough, table
 from tributary.llm.decontaminate import benchmark_overlap
 from tributary.llm.exact_dedup import exact_duplicates
@@ -19,6 +22,7 @@ from tributary.llm.pseudonyms import pseudonymised
 from tributary.llm.quality import QualityClassifier, fit_quality_classifier
 from tributary.llm.sharding import shard_rows
 from tributary.llm.simhash import near_duplicates
+from tributary.llm.token_counts import count_tokens
 from tributary.llm.toxicity import fit_lexicon, toxicity
 from tributary.llm.warc import read_archives, write_archives
 
@@ -27,6 +31,8 @@ BENCHMARK_WINDOW = 10
 SHINGLE_WORDS = 3
 MAX_BITS = 3
 TOXIC_FROM = 0.7
+#: Tokens that one training example can hold.
+TOKEN_LIMIT = 4096
 #: Session setting with the secret that pseudonyms depend on; without it they are only safe for trying things out.
 PSEUDONYM_KEY = "spark.tributary.pseudonymKey"
 
@@ -118,3 +124,20 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = table(spark, data_dir, "documents")
     judged = quality_classifier(docs, table(spark, data_dir, "labels")).judge(docs)
     return judged.select("doc_id", "lang", "quality.perplexity", "quality.limit", "quality.kept")
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 most telling phrases of two and three words in each language."""
+    return collocations(table(spark, data_dir, "documents"), longest=3, least=10, top=2000)
+
+
+def token_counts(spark: SparkSession, data_dir: str, model: str | None = None) -> DataFrame:
+    """Tokens of every document, and whether it is too long for one example.
+
+    ``model`` is the path of a SentencePiece model, by default the 32k one in the folder ``TOKENIZER_DIR``.
+    """
+    path = Path(model or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    docs = table(spark, data_dir, "documents")
+    described = docs.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), "text")
+    counted = count_tokens(described, path.read_bytes())
+    return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"))
