@@ -2,7 +2,7 @@ import random
 import re
 from collections import Counter
 
-import numpy as np
+import pandas as pd
 
 from tributary.llm import collocations as module
 from tributary.llm.collocations import PhraseTrie, collocations
@@ -54,7 +54,7 @@ def test_many_tries_longer_phrases_and_odd_rows(spark, odd_docs, monkeypatch):
 
 def test_trie_finds_its_phrases_only():
     phrases = [f"w{i} w{i * 7 % 500}" for i in range(3000)]
-    trie = PhraseTrie(np.arange(3000), ["x"] * 3000, phrases)
-    frame = module.pd.DataFrame({"lang": ["x", "y"], "text": ["w1 w7. w7 w49 w2 w2", "w1 w7"]})
+    trie = PhraseTrie([(i, "x", phrase) for i, phrase in enumerate(phrases)], 2)
+    frame = pd.DataFrame({"lang": ["x", "y"], "text": ["w1 w7. w7 w49 w2 w2", "w1 w7"]})
     matches = [phrases[p] for _, found in trie.matches(trie.numbered(frame)) for p in found]
     assert sorted(matches) == ["w1 w7", "w7 w49"]

@@ -8,8 +8,9 @@ shorter phrases that follow each other somewhere in the texts.
 from __future__ import annotations
 
 import math
+from array import array
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import product
 
 import numpy as np
@@ -39,20 +40,23 @@ class PhraseTrie:
     ``check[base[s] + byte]`` is ``s`` if ``base[s] + byte`` is the state after ``byte``.
     """
 
-    def __init__(self, numbers: np.ndarray, langs: list[str], phrases: list[str]) -> None:
-        self.numbers, self.words = numbers, {lang: {} for lang in set(langs)}
-        split, size = [phrase.encode().split(b" ") for phrase in phrases], 0
-        self.longest = max(map(len, split), default=0)
-        table = np.full((len(split), self.longest), -1)
-        for row, (lang, phrase) in enumerate(zip(langs, split)):
-            known = self.words[lang]
-            for at, word in enumerate(phrase):
-                if (number := known.get(word)) is None:
-                    number = known[word] = size
+    def __init__(self, rows: Iterable[tuple[int, str, str]], longest: int) -> None:
+        """``rows`` are the number, language and text of phrases of up to ``longest`` words; they are read one by one."""
+        self.longest, self.words, size = longest, {}, 0
+        numbers, flat = array("q"), array("i")
+        for number, lang, phrase in rows:
+            numbers.append(number)
+            known, split = self.words.setdefault(lang, {}), phrase.encode().split(b" ")
+            for word in split:
+                if (code := known.get(word)) is None:
+                    code = known[word] = size
                     size += 1
-                table[row, at] = number
+                flat.append(code)
+            flat.extend([-1] * (longest - len(split)))
+        self.numbers = np.array(numbers, dtype=np.int64)
+        table = np.array(flat, dtype=np.int32).reshape(-1, longest)
 
-        node, nodes = np.zeros(len(split), dtype=np.int64), 1
+        node, nodes = np.zeros(len(table), dtype=np.int64), 1
         parents, labels = [], []
         for column in table.T:
             here = column >= 0
@@ -68,7 +72,7 @@ class PhraseTrie:
         self.base, self.check = np.zeros(slots, dtype=np.int32), np.full(slots, -1, dtype=np.int32)
         self.phrase = np.full(slots, -1, dtype=np.int32)
         self.base[state], self.check[state[1:]] = base, state[parent]
-        self.phrase[state[node]] = np.arange(len(split))
+        self.phrase[state[node]] = np.arange(len(table))
 
     def numbered(self, frame: pd.DataFrame) -> np.ndarray:
         """The words of all texts one after another as numbers; -1 between phrases and for words in no phrase."""
@@ -97,23 +101,24 @@ def _placed(parent: np.ndarray, label: np.ndarray, nodes: int) -> tuple[np.ndarr
     """A base for each node so that no two edges share a slot, and the number of slots."""
     degree = np.bincount(parent, minlength=nodes)
     wide = np.flatnonzero(degree >= 16)
-    slots = 256 * (len(wide) + 3) + 3 * len(parent)
-    base, free, random = np.zeros(nodes, dtype=np.int64), np.ones(slots, dtype=bool), np.random.default_rng(0)
+    slots = 256 * (len(wide) + 3) + 2 * len(parent)
+    base, free, random = np.zeros(nodes, dtype=np.int32), np.ones(slots, dtype=bool), np.random.default_rng(0)
     base[wide] = 1 + 256 * np.arange(len(wide))  # nodes with many edges have a range of their own
     free[0] = False
-    placed = degree[parent] >= 16
-    free[base[parent[placed]] + label[placed]] = False
-    parent, label = parent[~placed], label[~placed]
-    while len(parent):
-        _, which = np.unique(parent, return_inverse=True)
-        base[parent] = random.integers(1, slots - 256, len(parent))[which]
-        wanted = base[parent] + label
-        first = np.zeros(len(wanted), dtype=bool)
-        first[np.unique(wanted, return_index=True)[1]] = True
-        failed = np.unique(parent[~(free[wanted] & first)])
-        again = np.isin(parent, failed)
-        free[wanted[~again]] = False
-        parent, label = parent[again], label[again]
+    edges = degree[parent]
+    free[base[parent[edges >= 16]] + label[edges >= 16]] = False
+    for least, most in ((6, 16), (3, 6), (2, 3), (1, 2)):  # while there is room for those with several
+        chosen = (edges >= least) & (edges < most)
+        waiting, step = parent[chosen], label[chosen]
+        while len(waiting):
+            _, which = np.unique(waiting, return_inverse=True)
+            base[waiting] = random.integers(1, slots - 256, len(waiting))[which]
+            wanted = base[waiting] + step
+            first = np.zeros(len(wanted), dtype=bool)
+            first[np.unique(wanted, return_index=True)[1]] = True
+            again = np.isin(waiting, waiting[~(free[wanted] & first)])
+            free[wanted[~again]] = False
+            waiting, step = waiting[again], step[again]
     return base, slots
 
 
@@ -131,14 +136,13 @@ def _word_counts(docs: DataFrame) -> DataFrame:
     return docs.mapInPandas(count, "lang string, phrase string, a long").groupBy("lang", "phrase").agg(F.sum("a").alias("a"))
 
 
-def _tries(phrases: DataFrame) -> list[Broadcast]:
+def _tries(phrases: DataFrame, longest: int) -> list[Broadcast]:
     """All of ``phrases`` (``number``, ``lang``, ``phrase``) in tries of bounded size, sent to every task."""
     parts = max(1, math.ceil(phrases.count() / TRIE_PHRASES))
     part, found = F.pmod(F.xxhash64("number"), F.lit(parts)), []
     for i in range(parts):
-        rows = phrases.where(part == i).select("number", "lang", "phrase").toPandas()
-        trie = PhraseTrie(rows["number"].to_numpy(dtype=np.int64), rows["lang"].tolist(), rows["phrase"].tolist())
-        found.append(phrases.sparkSession.sparkContext.broadcast(trie))
+        rows = phrases.where(part == i).select("number", "lang", "phrase").toLocalIterator()
+        found.append(phrases.sparkSession.sparkContext.broadcast(PhraseTrie(rows, longest)))
     return found
 
 
@@ -171,7 +175,7 @@ def _candidates(docs: DataFrame, shorter: DataFrame, size: int, least: int) -> D
 
         return docs.mapInPandas(find, "first long, second long, n long")
 
-    tries = _tries(shorter)
+    tries = _tries(shorter, size - 1)
     pairs = _united([following(a, b) for a, b in product(tries, tries)]).groupBy("first", "second").agg(F.sum("n").alias("n"))
     begins = shorter.select(F.col("number").alias("first"), "lang", F.col("phrase").alias("begin"))
     ends = shorter.select(F.col("number").alias("second"), F.substring_index("phrase", " ", -1).alias("end"))
@@ -180,7 +184,7 @@ def _candidates(docs: DataFrame, shorter: DataFrame, size: int, least: int) -> D
     return checkpointed(found.select("lang", phrase, F.lit(size).alias("size"))).withColumn("number", F.monotonically_increasing_id())
 
 
-def _counted(docs: DataFrame, candidates: DataFrame) -> DataFrame:
+def _counted(docs: DataFrame, candidates: DataFrame, longest: int) -> DataFrame:
     """``candidates`` with their occurrences ``a``: each task adds up what its places accept, and Spark the tasks."""
 
     def occurrences(shared: Broadcast) -> DataFrame:
@@ -194,7 +198,7 @@ def _counted(docs: DataFrame, candidates: DataFrame) -> DataFrame:
 
         return docs.mapInPandas(count, "number long, a long")
 
-    counts = _united([occurrences(trie) for trie in _tries(candidates)]).groupBy("number").agg(F.sum("a").alias("a"))
+    counts = _united([occurrences(trie) for trie in _tries(candidates, longest)]).groupBy("number").agg(F.sum("a").alias("a"))
     return candidates.join(counts, "number")
 
 
@@ -218,7 +222,7 @@ def collocations(docs: DataFrame, longest: int = 3, least: int = 10, top: int =
         level = _candidates(docs, level, size, least)
         sizes.append(level.drop("number"))
     candidates = checkpointed(_united(sizes)).withColumn("number", F.monotonically_increasing_id())
-    phrases = checkpointed(_counted(docs, candidates).where(F.col("a") >= least).select("lang", "phrase", "size", "a"))
+    phrases = checkpointed(_counted(docs, candidates, longest).where(F.col("a") >= least).select("lang", "phrase", "size", "a"))
     parts = parts.unionByName(phrases.select("lang", "phrase", "a"))
 
     cut = phrases.withColumn("k", F.explode(F.sequence(F.lit(1), F.col("size") - 1)))
