@@ -24,13 +24,15 @@ def test_counts_equal_the_whole_text_s(spark, model, monkeypatch):
     whole = sentencepiece.SentencePieceProcessor(model_proto=model)
     rows = [(i, text, "x") for i, text in enumerate([*TEXTS, *TEXTS])]
     found = count_tokens(spark.createDataFrame(rows, "doc_id long, text string, part string"), model)
-    assert found.columns == ["doc_id", "text", "part", "n_tokens"]
+    assert found.columns == ["doc_id", "part", "n_tokens"]
     assert {r.doc_id: r.n_tokens for r in found.collect()} == {i: len(whole.encode(text or "")) for i, text, _ in rows}
 
 
 def test_documents(spark, documents, model):
     whole = sentencepiece.SentencePieceProcessor(model_proto=model)
-    for row in count_tokens(documents, model).collect():
+    found = count_tokens(documents, model).join(documents.select("doc_id", "text"), "doc_id").collect()
+    assert len(found) == documents.count()
+    for row in found:
         assert row.n_tokens == len(whole.encode(row.text or ""))
 
 

@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 from tributary.llm.common import checkpointed
 
 #: Pre-tokens whose number of pieces every task holds; the others are joined.
-COMMON = 200_000
+COMMON = 400_000
 #: Different pre-tokens that a task counts before it passes them on.
-HELD = 500_000
+HELD = 1_000_000
 #: Spaces with the word after them, or the rest of a line after its line feed.
 PRE_TOKEN = re.compile(" +[^ \n]*|\n[^ \n]*")
 SPACE = "▁"  # stands for a space in the vocabulary
@@ -70,7 +70,7 @@ def piece_counts(texts: DataFrame, model: bytes) -> DataFrame:
 
 
 def count_tokens(docs: DataFrame, model: bytes, text_col: str = "text", into: str = "n_tokens") -> DataFrame:
-    """``docs`` with the number of tokens of each text in column ``into``, which replaces one of that name.
+    """``docs`` with column ``into`` for the text: its number of tokens, which also replaces a column of that name.
 
     The number is that of the model's library for the whole text, without
     tokens for its begin and end; a null or empty text has none.  Every row
@@ -96,7 +96,7 @@ def count_tokens(docs: DataFrame, model: bytes, text_col: str = "text", into: st
             times.append(list(rest.values()))
         return pd.DataFrame({"known": sums, "rare": rare, "times": times})
 
-    kept = [c for c in docs.columns if c != into]
+    kept = [c for c in docs.columns if c not in (text_col, into)]
     found = docs.select(F.struct(*kept).alias("doc"), looked_up(text_col).alias("found"))
     numbered = checkpointed(found.withColumn("number", F.monotonically_increasing_id()))
     rare = numbered.select("number", F.explode(F.arrays_zip("found.rare", "found.times")).alias("one"))
