@@ -55,7 +55,7 @@ def scd2_history(
     2. In sequence order, an event opens a version if it is the key's first
        or any tracked column differs null-safely from the previous event.
     3. A version starts at its first event (the key's first version at
-       ``first_start`` when given) and takes every other column from its
+       ``first_start`` where that is given and not NULL) and takes every other column from its
        last event, so untracked changes update it in place.
     4. It ends where the next version starts; the last one is open (NULL).
 
@@ -81,7 +81,7 @@ def scd2_history(
 
     start = F.min(sequence).over(Window.partitionBy(*k, "__version"))
     if first_start is not None:
-        start = F.when(F.col("__version") == 1, first_start).otherwise(start)
+        start = F.when(F.col("__version") == 1, F.coalesce(first_start, start)).otherwise(start)
     last = ev.withColumn(START, start).where(
         F.col("__next_version").isNull() | (F.col("__next_version") != F.col("__version"))
     )
@@ -113,3 +113,27 @@ def with_unknown_member(
             row.append(F.lit(None).cast(f.dataType).alias(f.name))
     member = spark.range(1).select(*row)
     return dim.unionByName(member)
+
+
+def seeded_start(events: DataFrame, seeded: DataFrame | None, key: str) -> tuple[DataFrame, Column]:
+    """``events``, marked where needed, and their ``first_start``: the sentinel for keys in ``seeded``.
+
+    Without ``seeded`` every key starts at the sentinel.  A seed is the start
+    of a key's history, not an event, so an event that arrives later but is
+    older than all others opens the first version with its own values.
+    """
+    if seeded is None:
+        return events, sentinel()
+    marked = events.join(seeded.select(key).distinct().withColumn("__seeded", F.lit(True)), key, "left")
+    return marked, F.when(F.col("__seeded"), sentinel())
+
+
+def compared_versions(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
+    """Each version of ``after`` with its ``change`` since ``before``.
+
+    ``same`` if the key had a version with this start and end, ``cut`` if one
+    with this start ended elsewhere, else ``new``.
+    """
+    old = before.select(key, START, F.col(END).alias("__end"), F.lit(True).alias("__old"))
+    change = F.when(F.col("__old").isNull(), "new").when(F.col(END).eqNullSafe(F.col("__end")), "same").otherwise("cut")
+    return after.join(old, [key, START], "left").select(*(after[c] for c in after.columns), change.alias("change"))

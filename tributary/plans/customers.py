@@ -18,7 +18,7 @@ from tributary.functions.parsing import utc_date
 from tributary.functions.parsing import parse_int_text, parse_time_text
 from tributary.operators.enrich import ChangeSource, multi_source_changes
 from tributary.functions.keys import surrogate_key
-from tributary.operators.history import START, backfill_seeds, scd2_history, sentinel
+from tributary.operators.history import START, backfill_seeds, scd2_history, seeded_start
 from tributary.operators.schema import enforce_schema
 from tributary.operators.quality import accepted_rows, evaluate_rules, findings
 from tributary.operators.ranking import dedupe_events, latest_by
@@ -197,24 +197,16 @@ def seeds(changes: DataFrame) -> DataFrame:
     return backfill_seeds(changes, KEY, SEQUENCE, [F.col(SEQUENCE).asc_nulls_last(), *_dim_tie()])
 
 
-def dim_customer(
-    changes: DataFrame, seed_rows: DataFrame | None = None, clock: Clock = load_clock, backfill: bool = True
-) -> DataFrame:
+def dim_customer(changes: DataFrame, seeded: DataFrame | None = None, clock: Clock = load_clock) -> DataFrame:
     """Versioned customer dimension (SCD Type 2) with surrogate keys.
 
-    ``seed_rows`` are sentinel events written by a run-once seed flow.  Without
-    them, ``backfill`` starts every customer's first version at 1900-01-01,
-    which is what seeding every customer from its earliest event gives.
+    The history of the customers in ``seeded`` (``customer_id``), or of every
+    customer if that is None, starts at 1900-01-01; others start at their first event.
     """
-    events = changes.select(*CHANGE_COLUMNS)
-    first_start = None
-    if seed_rows is not None:
-        events = events.unionByName(seed_rows.select(*CHANGE_COLUMNS))
-    elif backfill:
-        first_start = sentinel()
+    events, first_start = seeded_start(changes.select(*CHANGE_COLUMNS), seeded, KEY)
     versions = scd2_history(events, KEY, SEQUENCE, TRACKED, _dim_tie(), first_start=first_start)
     versions = versions.withColumns({"customer_key": surrogate_key(KEY, START), "_updated_at": clock()})
-    return enforce_schema(versions.drop("_driving_table"), DIM_DDL)
+    return enforce_schema(versions.drop("_driving_table", "__seeded"), DIM_DDL)
 
 
 def raw_columns(feed: str) -> tuple[str, ...]:

@@ -15,7 +15,7 @@ from tributary.functions.ordering import greatest_first
 from tributary.functions.parsing import utc_date
 from tributary.operators.enrich import ChangeSource, multi_source_changes
 from tributary.functions.keys import surrogate_key
-from tributary.operators.history import START, backfill_seeds, scd2_history, sentinel
+from tributary.operators.history import START, backfill_seeds, scd2_history, seeded_start
 from tributary.operators.schema import enforce_schema
 from tributary.operators.quality import accepted_rows, evaluate_rules, findings
 from tributary.operators.ranking import dedupe_events, latest_by
@@ -127,19 +127,12 @@ def seeds(changes: DataFrame) -> DataFrame:
     return backfill_seeds(changes, KEY, SEQUENCE, [F.col(SEQUENCE).asc_nulls_last(), *_dim_tie()])
 
 
-def dim_product(
-    changes: DataFrame, seed_rows: DataFrame | None = None, clock: Clock = load_clock, backfill: bool = True
-) -> DataFrame:
-    """Versioned product dimension; only a price change opens a version (see ``dim_customer`` for seeds)."""
-    events = changes.select(*CHANGE_COLUMNS)
-    first_start = None
-    if seed_rows is not None:
-        events = events.unionByName(seed_rows.select(*CHANGE_COLUMNS))
-    elif backfill:
-        first_start = sentinel()
+def dim_product(changes: DataFrame, seeded: DataFrame | None = None, clock: Clock = load_clock) -> DataFrame:
+    """Versioned product dimension; only a price change opens a version (see ``dim_customer`` for ``seeded``)."""
+    events, first_start = seeded_start(changes.select(*CHANGE_COLUMNS), seeded, KEY)
     versions = scd2_history(events, KEY, SEQUENCE, TRACKED, _dim_tie(), first_start=first_start)
     versions = versions.withColumns({"product_key": surrogate_key(KEY, START), "_updated_at": clock()})
-    return enforce_schema(versions.drop("_driving_table"), DIM_DDL)
+    return enforce_schema(versions.drop("_driving_table", "__seeded"), DIM_DDL)
 
 
 def latest_price(raw: DataFrame) -> DataFrame:

@@ -27,6 +27,11 @@ class Feed:
     columns: tuple[str, ...]
     ddl: str
 
+    @classmethod
+    def of(cls, name: str, source: str, entity: str, fields: dict[str, str]) -> Feed:
+        """A feed from its fields and their SQL types."""
+        return cls(name, source, entity, tuple(fields), ", ".join(f"{c} {kind}" for c, kind in fields.items()))
+
     @property
     def landing_prefix(self) -> str:
         return f"landing/{self.source}/{self.entity}"
@@ -87,8 +92,9 @@ CUSTOMER_FEEDS = ("crm_customers", "finance_credit_scores", "finance_abc_classes
 PRODUCT_FEEDS = ("mdm_products", "prodman_prices")
 
 
-def feed(name: str) -> Feed:
-    return FEEDS[name]
+def feed(described: str | Feed) -> Feed:
+    """A feed by its name, or as the caller describes it."""
+    return described if isinstance(described, Feed) else FEEDS[described]
 
 
 def read_raw(

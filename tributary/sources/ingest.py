@@ -25,7 +25,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tributary.sources import schemas
-from tributary.sources.feeds import FEEDS
+from tributary.sources.feeds import FEEDS, Feed
+from tributary.sources.feeds import feed as feed_of
 from tributary.streaming import fs
 from tributary.streaming.layout import Layout
 
@@ -38,9 +39,9 @@ MAX_FILE_AGE = "3650000d"
 LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
-def landing_dir(landing_root: str, feed: str) -> str:
+def landing_dir(landing_root: str, feed: str | Feed) -> str:
     """Folder of a feed's files: ``<root>/landing/<source>/<entity>/`` (any depth below)."""
-    return f"{landing_root.rstrip('/')}/{FEEDS[feed].landing_prefix}"
+    return f"{landing_root.rstrip('/')}/{feed_of(feed).landing_prefix}"
 
 
 def _relative(path_col: F.Column, landing_root: str) -> F.Column:
@@ -138,7 +139,7 @@ def start_ingest(
     spark: SparkSession,
     landing_root: str,
     layout: Layout,
-    feed: str,
+    feed: str | Feed,
     max_files_per_run: int | None = MAX_FILES_PER_BATCH,
 ):
     """Start loading the feed's new files; returns the running query, or None if the feed has no folder yet.
@@ -149,6 +150,7 @@ def start_ingest(
     if not fs.exists(spark, landing_dir(landing_root, feed)):
         return None
     _list_in_few_tasks(spark)
+    name = feed_of(feed).name
     # Recursive lookup lists the dated folders in parallel; a glob would walk
     # them one by one on the driver.
     reader = (
@@ -165,9 +167,9 @@ def start_ingest(
         F.col("_metadata.file_modification_time").alias("__mtime"),
     )
     return (
-        stream.writeStream.queryName(f"ingest_{feed}")
-        .option("checkpointLocation", layout.bronze_checkpoint(feed))
-        .foreachBatch(lambda df, bid: _load_batch(spark, layout, feed, landing_root, df, bid))
+        stream.writeStream.queryName(f"ingest_{name}")
+        .option("checkpointLocation", layout.bronze_checkpoint(name))
+        .foreachBatch(lambda df, bid: _load_batch(spark, layout, name, landing_root, df, bid))
         .trigger(availableNow=True)
         .start()
     )
@@ -177,7 +179,7 @@ def ingest_feed(
     spark: SparkSession,
     landing_root: str,
     layout: Layout,
-    feed: str,
+    feed: str | Feed,
     max_files_per_run: int | None = MAX_FILES_PER_BATCH,
     stop_after_first_batch: bool = False,
 ) -> None:

@@ -1,9 +1,7 @@
 """Incremental maintenance with Structured Streaming.
 
 Every flow is a file stream with its own checkpoint, run with
-``trigger(availableNow=True)``: it processes what is new, then stops.
-Flows that maintain keyed tables write each micro-batch to its own
-change-log partition (a retry overwrites itself) and rebuild only the
-key-hash buckets the batch touched, from the log.  A target is never an
-input to itself.
+``trigger(availableNow=True)``: it processes what is new, then stops.  A
+change log takes each micro-batch in a partition of its own, which a retry
+overwrites; a keyed table switches to its new buckets in one step.
 """

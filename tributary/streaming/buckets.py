@@ -1,16 +1,14 @@
-"""Key-hash buckets: change logs that rebuild only what a batch touched.
-
-A keyed table (current state or versioned dimension) is stored partitioned
-by ``bucket = pmod(xxhash64(key), n)``.  Its change log is partitioned by
-``(bucket, flow, batch)``: a micro-batch overwrites exactly its own
-partitions, so a retried batch replaces itself.  After a batch, the buckets
-it touched are recomputed from the log (partition-pruned) and written with
-dynamic partition overwrite; untouched buckets are not read or written.
+"""Change logs in key-hash buckets, of which a batch reads only those it touches.
+
+A change log is partitioned by ``(bucket, flow, batch)`` with ``bucket =
+pmod(xxhash64(key), n)``: a micro-batch overwrites exactly its own partitions,
+so a retried batch replaces itself.  The number of buckets is stored with the
+log when it is begun.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,46 +54,16 @@ def read_buckets(spark: SparkSession, path: str, selected: Sequence[int] | None)
     return df
 
 
-def rebuild(
-    spark: SparkSession,
-    target: str,
-    log: DataFrame | None,
-    compute: Callable[[DataFrame], DataFrame],
-    keys: Sequence[str],
-    buckets: int,
-) -> None:
-    """Recompute the touched buckets of ``target`` from their log rows."""
-    if log is None:
-        return
-    result = compute(log.drop("flow", "batch", BUCKET))
-    _dynamic_overwrite(result.withColumn(BUCKET, bucket_of(keys, buckets)), target, [BUCKET])
+def log_buckets(spark: SparkSession, path: str, wanted: int) -> int:
+    """The number of buckets of the log at ``path``: as stored, or ``wanted`` for a new one."""
+    stored = fs.read_text(spark, f"{path}/_buckets")
+    if stored is None:
+        fs.publish_text(spark, f"{path}/_buckets", str(wanted))
+        return wanted
+    return int(stored)
 
 
 def write_notice(spark: SparkSession, path: str, flow: str, batch_id: int, selected: Sequence[int]) -> None:
     """Record which buckets a batch touched, for a downstream flow to pick up."""
     df = spark.createDataFrame([(int(b),) for b in selected], "bucket INT")
     df.coalesce(1).write.mode("overwrite").parquet(f"{path}/flow={flow}/batch={int(batch_id)}")
-
-
-def upsert(
-    spark: SparkSession,
-    target: str,
-    events: DataFrame,
-    compute: Callable[[DataFrame], DataFrame],
-    keys: Sequence[str],
-    buckets: int,
-    selected: Sequence[int],
-) -> None:
-    """Merge a batch of events into the touched buckets of an SCD1 target.
-
-    The upsert is associative (latest of latest), so the stored rows of the
-    touched buckets plus the new events give the new state; the cost is the
-    size of the touched buckets, not of the whole change history.  Running
-    it twice for one batch gives the same result.
-    """
-    current = read_buckets(spark, target, selected)
-    rows = events
-    if current is not None:
-        rows = current.drop(BUCKET, "_updated_at").unionByName(events, allowMissingColumns=True)
-    result = compute(rows)
-    _dynamic_overwrite(result.withColumn(BUCKET, bucket_of(keys, buckets)), target, [BUCKET])

@@ -3,8 +3,8 @@
 Each flow streams one raw (bronze) table with its own checkpoint and
 ``trigger(availableNow=True)``.  Inside ``foreachBatch`` it reuses the batch
 operators: findings are written to the batch's own partition of the feed's
-findings table, accepted events to the batch's partition of a bucketed
-change log, and the keyed target is rebuilt for the touched buckets only.
+findings table, accepted events are merged into a current-state table or
+written to a bucketed change log, and a keyed target changes in one step.
 
 Flows of one target run one after another, so each target has one writer.
 """
@@ -16,22 +16,17 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tributary.functions.clock import load_clock
 from tributary.plans import customers, facts, inventory, orders, products
+from tributary.plans.current import INVENTORY, ORDERS, CurrentTable
 from tributary.plans.warehouse import CHANNELS
 from tributary.sources.feeds import CUSTOMER_FEEDS, FEEDS, PRODUCT_FEEDS
 from tributary.sources.ingest import BATCH, _finish, read_increment, read_raw_table
 from tributary.streaming import fs
-from tributary.streaming.buckets import (
-    BUCKET,
-    append_log,
-    read_buckets,
-    rebuild,
-    touched_buckets,
-    upsert,
-    write_notice,
-)
+from tributary.streaming.buckets import BUCKET, append_log, log_buckets, read_buckets, touched_buckets, write_notice
+from tributary.streaming.keyed import KeyedTable
 from tributary.streaming.layout import Generation, Layout
 
 DEFAULT_BUCKETS = 16
@@ -41,15 +36,17 @@ DEFAULT_BUCKETS = 16
 class Flows:
     """Incremental maintenance of every table under ``layout``.
 
-    ``buckets`` is the number of key-hash buckets of each keyed table; size
-    it so a bucket is a comfortable task (a few hundred MB) at full scale.
+    ``buckets`` is the number of key-hash buckets of a new change log; size
+    it so a bucket is a comfortable task (a few hundred MB) at full scale.  A
+    log keeps the number that it began with; current-state tables find their own.
 
     ``enrichment`` decides what the change logs fill other feeds' attributes
     from: ``"load"`` uses every raw row loaded when the batch runs (so a log
     built after loading everything equals the batch log), ``"delivery_day"``
     only rows delivered up to the event's own delivery day, which gives the
     result of one run per delivery day however the days were grouped into
-    runs.  ``generation`` pins the flows to one generation (default: the
+    runs.  ``seed_all`` starts the history of every key at 1900, not only of
+    those present when the seed runs.  ``generation`` pins the flows to one generation (default: the
     current one).
     """
 
@@ -57,6 +54,7 @@ class Flows:
     layout: Layout
     buckets: int = DEFAULT_BUCKETS
     enrichment: str = "load"
+    seed_all: bool = False
     generation: int | None = None
 
     @property
@@ -65,8 +63,10 @@ class Flows:
 
     # -- plumbing ---------------------------------------------------------
     def _raw_columns(self, df: DataFrame, feed: str) -> DataFrame:
-        cols = [c for c in df.columns if c != BATCH]
-        return df.select(*cols)
+        """Rows of a raw table; a field that its source has not sent yet is NULL."""
+        declared = T.StructType.fromDDL(FEEDS[feed].ddl) if feed in FEEDS else []
+        missing = [F.lit(None).cast(f.dataType).alias(f.name) for f in declared if f.name not in df.columns]
+        return df.select(*(c for c in df.columns if c != BATCH), *missing)
 
     def _stream(self, name: str, feed: str, handle: Callable[[DataFrame, int], None], stop_early: bool = False) -> bool:
         """Run one flow over the new rows of a raw table; False if the table is empty."""
@@ -86,25 +86,24 @@ class Flows:
     def _write_findings(self, findings: DataFrame, feed: str, batch_id: int) -> None:
         findings.write.mode("overwrite").parquet(f"{self.gen.findings(feed)}/{BATCH}={int(batch_id)}")
 
-    # -- sales ------------------------------------------------------------
-    def order_flow(self, feed: str, stop_early: bool = False) -> None:
-        """Validate, log and upsert one channel's orders by ``order_id``."""
-        gen, n = self.gen, self.buckets
-        log_path, target = gen.log(feed), gen.table("silver_sales", feed)
+    # -- current-state tables -----------------------------------------------
+    def current_flow(self, spec: CurrentTable, stop_early: bool = False) -> None:
+        """Validate a feed's new rows, keep its findings and upsert its current-state table."""
+        feed = spec.feed.name
+        target = KeyedTable(self.spark, self.gen.table(spec.schema, spec.table), spec.keys)
 
         def handle(raw: DataFrame, bid: int) -> None:
             raw = raw.persist()
-            self._write_findings(orders.order_findings(raw, feed), feed, bid)
-            events = orders.change_log(orders.typed_events(raw))
-            append_log(events, log_path, ["order_id"], n, feed, bid)
-            touched = touched_buckets(events, ["order_id"], n)
-            if touched:
-                upsert(self.spark, target, events, lambda rows: orders.current_orders(rows, keep_ties=True),
-                       ["order_id"], n, touched)
+            self._write_findings(spec.findings(raw), feed, bid)
+            target.upsert(spec.events(raw), spec.current, feed, bid)
             raw.unpersist()
 
         self._stream(f"current_{feed}", feed, handle, stop_early)
 
+    def order_flow(self, feed: str, stop_early: bool = False) -> None:
+        """Validate and upsert one channel's orders by ``order_id``."""
+        self.current_flow(ORDERS[feed], stop_early)
+
     def order_event_dedupe_flow(self, feed: str) -> None:
         """Accepted order events, kept once per (order_id, file time) across all runs.
 
@@ -141,9 +140,9 @@ class Flows:
     def change_flow(self, domain: "Domain", feed: str, stop_early: bool = False) -> None:
         """Append one feed's new events to the domain's change log, filled from the
         other feeds' rows delivered up to each event's delivery day."""
-        gen, n = self.gen, self.buckets
+        gen, key = self.gen, domain.key
         log_path = gen.log(domain.log_name)
-        key = domain.key
+        n = log_buckets(self.spark, log_path, self.buckets)
 
         def handle(raw: DataFrame, bid: int) -> None:
             raw = raw.persist()
@@ -179,38 +178,41 @@ class Flows:
         return self._raw_columns(df, feed)
 
     def seed_flow(self, domain: "Domain") -> bool:
-        """Seed every key present now at the 1900 sentinel, once in the target's life.
+        """Note every key present now, once in the target's life; its history then starts at the 1900 sentinel.
 
-        The seed is written as a fixed log partition; Spark's ``_SUCCESS``
-        marker of a committed write is what makes it run once.  A full
-        refresh starts a new generation and so re-arms it.
+        Spark's ``_SUCCESS`` marker of the committed write is what makes it
+        run once.  A full refresh starts a new generation and so re-arms it.
         """
-        gen, n = self.gen, self.buckets
+        gen = self.gen
         path = gen.seeds(domain.log_name)
         if fs.exists(self.spark, f"{path}/_SUCCESS"):
             return False
         log = read_buckets(self.spark, gen.log(domain.log_name), None)
         if log is None:
             return False
-        seeds = domain.seeds(log.drop("flow", "batch", BUCKET))
-        seeds.withColumn(BUCKET, _bucket(domain.key, n)).write.mode("overwrite").partitionBy(BUCKET).parquet(path)
+        log.select(domain.key, BUCKET).distinct().write.mode("overwrite").partitionBy(BUCKET).parquet(path)
+        n = log_buckets(self.spark, gen.log(domain.log_name), self.buckets)
         write_notice(self.spark, gen.notices(domain.log_name), "seed", 0, list(range(n)))
         return True
 
     def dim_flow(self, domain: "Domain") -> None:
         """Rebuild the dimension for the buckets the change flows touched."""
-        gen, n = self.gen, self.buckets
+        gen = self.gen
         notices = gen.notices(domain.log_name)
         if not fs.has_files(self.spark, notices):
             return
-        target = gen.table("gold_shared", domain.dim_name)
+        target = KeyedTable(self.spark, gen.table("gold_shared", domain.dim_name), (domain.key,))
 
         def handle(batch: DataFrame, bid: int) -> None:
             touched = sorted(r[0] for r in batch.select(BUCKET).distinct().collect())
             log = read_buckets(self.spark, gen.log(domain.log_name), touched)
-            seeds = read_buckets(self.spark, gen.seeds(domain.log_name), touched)
-            seed_rows = None if seeds is None else seeds.drop(BUCKET)
-            rebuild(self.spark, target, log, lambda lg: domain.dim(lg, seed_rows, backfill=False), [domain.key], n)
+            if log is None or target.is_applied(domain.log_name, bid):
+                return
+            seeded = None if self.seed_all else read_buckets(self.spark, gen.seeds(domain.log_name), touched)
+            if seeded is None and not self.seed_all:
+                seeded = log.select(domain.key).limit(0)
+            n = log_buckets(self.spark, gen.log(domain.log_name), self.buckets)
+            target.replace(domain.dim(log, seeded), n, touched, domain.log_name, bid)
 
         stream = self.spark.readStream.schema("bucket INT, flow STRING, batch LONG").parquet(notices)
         query = (
@@ -230,22 +232,7 @@ class Flows:
 
     # -- inventory --------------------------------------------------------
     def inventory_flow(self, stop_early: bool = False) -> None:
-        gen, n = self.gen, self.buckets
-        feed, keys = "wms_inventory", list(inventory.KEYS)
-        log_path, target = gen.log(feed), gen.table("silver_operations", "inventory")
-
-        def handle(raw: DataFrame, bid: int) -> None:
-            raw = raw.persist()
-            self._write_findings(inventory.inventory_findings(raw), feed, bid)
-            counts = inventory.typed_counts(raw)
-            append_log(counts, log_path, keys, n, feed, bid)
-            touched = touched_buckets(counts, keys, n)
-            if touched:
-                upsert(self.spark, target, counts.drop("_source_file_modified_at"),
-                       lambda rows: inventory.current_inventory(rows, keep_ties=True), keys, n, touched)
-            raw.unpersist()
-
-        self._stream("inventory_current", feed, handle, stop_early)
+        self.current_flow(INVENTORY, stop_early)
 
     def current_inventory(self) -> DataFrame | None:
         df = _read(self.spark, self.gen.table("silver_operations", "inventory"))
@@ -289,7 +276,6 @@ class Domain:
     findings: Callable
     feed_events: Callable
     changes: Callable
-    seeds: Callable
     dim: Callable
 
 
@@ -304,7 +290,6 @@ CUSTOMER = Domain(
     changes=lambda raws, ev, keys, vis, first: customers.customer_changes(
         raws, visibility=vis, event_filter=ev, lookup_keys=keys, first_delivered=first
     ),
-    seeds=customers.seeds,
     dim=customers.dim_customer,
 )
 
@@ -319,18 +304,14 @@ PRODUCT = Domain(
     changes=lambda raws, ev, keys, vis, first: products.product_changes(
         raws, visibility=vis, event_filter=ev, lookup_keys=keys, first_delivered=first
     ),
-    seeds=products.seeds,
     dim=products.dim_product,
 )
 
 
-def _bucket(key: str, n: int):
-    from tributary.streaming.buckets import bucket_of
-
-    return bucket_of([key], n)
-
-
 def _read(spark: SparkSession, path: str) -> DataFrame | None:
+    keyed = KeyedTable(spark, path, ())
+    if keyed.manifest() is not None:
+        return keyed.read()
     if not fs.has_files(spark, path):
         return None
     df = spark.read.parquet(path)

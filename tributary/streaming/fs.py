@@ -3,6 +3,8 @@ any store Spark can write to (local, HDFS, object stores)."""
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import SparkSession
 
 
@@ -46,6 +48,15 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         out.close()
 
 
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Make ``path`` appear with all of ``text`` at once; an existing file is an error, never replaced."""
+    draft = f"{path}.{uuid4().hex}.draft"
+    write_text(spark, draft, text)
+    fs, p = _fs(spark, path)
+    if fs.exists(p) or not fs.rename(_fs(spark, draft)[1], p):
+        raise FileExistsError(path)
+
+
 def list_names(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly under ``path`` (empty if it does not exist)."""
     fs, p = _fs(spark, path)
