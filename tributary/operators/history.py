@@ -48,6 +48,7 @@ def scd2_history(
     tracked: Sequence[str],
     tie_break: Sequence[Column],
     first_start: Column | None = None,
+    removals: tuple[str, str] | None = None,
 ) -> DataFrame:
     """Versions over ``[__START_AT, __END_AT)`` from a stream of events.
 
@@ -59,6 +60,10 @@ def scd2_history(
        last event, so untracked changes update it in place.
     4. It ends where the next version starts; the last one is open (NULL).
 
+    ``removals`` names two columns with the time of the key's last removal up
+    to the event and of the first one after it.  A removal between two events
+    parts their versions and ends the earlier one, so gaps can occur.
+
     Every window is partitioned by the key alone, so the whole computation
     needs at most one shuffle, and none when the input is already
     partitioned by the key.
@@ -73,7 +78,10 @@ def scd2_history(
     for c in tracked:
         eq = F.col(c).eqNullSafe(F.lag(F.col(c)).over(by_seq))
         same_as_prev = eq if same_as_prev is None else (same_as_prev & eq)
-    opens = ((F.row_number().over(by_seq) == 1) | ~same_as_prev).cast("int")
+    opens = (F.row_number().over(by_seq) == 1) | ~same_as_prev
+    if removals:
+        opens |= F.coalesce(F.col(removals[0]) > F.lag(sequence).over(by_seq), F.lit(False))
+    opens = opens.cast("int")
     ev = ev.withColumn("__opens", opens)
     running = by_seq.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ev = ev.withColumn("__version", F.sum("__opens").over(running))
@@ -86,6 +94,8 @@ def scd2_history(
         F.col("__next_version").isNull() | (F.col("__next_version") != F.col("__version"))
     )
     end = F.lead(START).over(Window.partitionBy(*k).orderBy(F.col(START)))
+    if removals:
+        end = F.least(end, F.col(removals[1]))  # NULLs do not count
     keep = [c for c in last.columns if c not in ("__prev_seq", "__opens", "__version", "__next_version")]
     return last.select(*keep, end.alias(END))
 

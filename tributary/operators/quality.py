@@ -16,6 +16,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tributary.functions.clock import Clock, load_clock
 
@@ -98,3 +99,10 @@ def findings(
         F.to_variant_object(F.struct(*[F.col(c) for c in cols])).alias("_row_data"),
         clock().alias("_checked_at"),
     )
+
+
+def quarantined_rows(found: DataFrame, ddl: str) -> DataFrame:
+    """The raw rows of rejected findings, with the fields that ``ddl`` declares, as they were before."""
+    fields = T.StructType.fromDDL(ddl).fields
+    values = [F.try_variant_get("_row_data", f"$.{f.name}", f.dataType.simpleString()).alias(f.name) for f in fields]
+    return found.where("_severity = 'rejected'").select(*values)

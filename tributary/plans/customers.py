@@ -9,7 +9,7 @@ read the raw tables).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tributary.functions.clock import Clock, load_clock
@@ -18,7 +18,7 @@ from tributary.functions.parsing import utc_date
 from tributary.functions.parsing import parse_int_text, parse_time_text
 from tributary.operators.enrich import ChangeSource, multi_source_changes
 from tributary.functions.keys import surrogate_key
-from tributary.operators.history import START, backfill_seeds, scd2_history, seeded_start
+from tributary.operators.history import START, backfill_seeds, scd2_history, seeded_start, sentinel
 from tributary.operators.schema import enforce_schema
 from tributary.operators.quality import accepted_rows, evaluate_rules, findings
 from tributary.operators.ranking import dedupe_events, latest_by
@@ -209,5 +209,38 @@ def dim_customer(changes: DataFrame, seeded: DataFrame | None = None, clock: Clo
     return enforce_schema(versions.drop("_driving_table", "__seeded"), DIM_DDL)
 
 
+def with_removals(changes: DataFrame, notices: DataFrame) -> DataFrame:
+    """Events that count although their customer was removed, with the removals around each.
+
+    ``notices`` are removal notices of all feeds.  Only a CRM event brings a
+    removed customer back; events of other feeds after a removal are left out
+    until then.  Adds ``__removed`` (last removal up to the event) and
+    ``__removed_after`` (first removal after it).
+    """
+    removed = notices.where("feed = 'crm_customers' and record_id is not null").select(
+        F.col("record_id").alias(KEY), parse_time_text("deleted_at").alias("__deleted")
+    ).where("__deleted is not null").distinct()
+    both = changes.unionByName(removed, allowMissingColumns=True)
+    both = both.withColumn("__at", F.unix_micros(F.coalesce("__deleted", SEQUENCE)))
+    in_time = Window.partitionBy(KEY).orderBy("__at")
+    until_now, after = in_time.rangeBetween(Window.unboundedPreceding, 0), in_time.rangeBetween(1, Window.unboundedFollowing)
+    both = both.withColumns({
+        "__removed": F.max("__deleted").over(until_now),
+        "__removed_after": F.min("__deleted").over(after),
+        "__crm": F.max(F.when(F.col("_driving_table") == "crm_customers", F.col(SEQUENCE))).over(until_now),
+    })
+    counts = F.col("__removed").isNull() | F.coalesce(F.col("__crm") >= F.col("__removed"), F.lit(False))
+    return both.where(F.col("__deleted").isNull() & counts).drop("__deleted", "__at", "__crm")
+
+
+def dim_customer_with_deletes(changes: DataFrame, notices: DataFrame, clock: Clock = load_clock) -> DataFrame:
+    """``dim_customer`` whose histories end when the CRM removes the customer and go on when it returns."""
+    events = with_removals(changes, notices)
+    removals = ("__removed", "__removed_after")
+    versions = scd2_history(events, KEY, SEQUENCE, TRACKED, _dim_tie(), first_start=sentinel(), removals=removals)
+    versions = versions.withColumns({"customer_key": surrogate_key(KEY, START), "_updated_at": clock()})
+    return enforce_schema(versions.drop("_driving_table", *removals), DIM_DDL)
+
+
 def raw_columns(feed: str) -> tuple[str, ...]:
     return FEEDS[feed].raw_columns

@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 from tributary.functions.clock import Clock, load_clock
 from tributary.functions.parsing import utc_midnight
+from tributary.operators.history import START
 from tributary.operators.joins import resolve_dimension_keys
+from tributary.streaming.buckets import touched_buckets
+from tributary.streaming.keyed import KeyedTable
 
 FACT_COLUMNS = (
     "order_id", "order_source", "customer_key", "customer_id", "product_key", "product_id", "order_date",
@@ -102,23 +105,35 @@ def stale_keys(stored: DataFrame, current: DataFrame) -> DataFrame:
     )
 
 
-def repair_stale_keys(stored: DataFrame, recomputed: DataFrame) -> DataFrame:
-    """The stored fact with every dimension key replaced by its recomputed value.
+def repaired_keys(fact: DataFrame, dim_customer: DataFrame, dim_product: DataFrame) -> DataFrame:
+    """Every stored fact with the keys that its own ids and date have in the current dimensions.
 
-    Rows are matched on (order_source, order_id); a stored fact with no
-    recomputed row keeps its keys.  Writing the result over the stored table
-    repairs keys that went stale after late dimension changes.
+    ``customer_start`` and ``product_start`` are the starts of the matched
+    versions; ``customer_repaired`` and ``product_repaired`` tell whether the
+    key differs from the stored one.  A key stands for one id and start, so
+    equal keys mean the same version.
     """
-    keys = ["order_source", "order_id"]
-    fresh = recomputed.select(
-        *keys, F.col("customer_key").alias("__ck"), F.col("product_key").alias("__pk"), F.lit(True).alias("__hit")
-    )
-    j = stored.join(fresh, keys, "left")
-    return j.select(
-        *[
-            F.when(F.col("__hit"), F.col("__ck")).otherwise(F.col("customer_key")).alias(c) if c == "customer_key"
-            else F.when(F.col("__hit"), F.col("__pk")).otherwise(F.col("product_key")).alias(c) if c == "product_key"
-            else F.col(c)
-            for c in stored.columns
-        ]
+    old = fact.withColumnsRenamed({"customer_key": "__customer", "product_key": "__product"})
+    matched = resolve_dimension_keys(old, utc_midnight("order_date"), [
+        (dim_customer, "customer_id", "customer_id", [("customer_key", "customer_key"), (START, "customer_start")]),
+        (dim_product, "product_id", "product_id", [("product_key", "product_key"), (START, "product_start")]),
+    ])
+    return matched.select(
+        *fact.columns, "customer_start", "product_start",
+        (~F.col("customer_key").eqNullSafe(F.col("__customer"))).alias("customer_repaired"),
+        (~F.col("product_key").eqNullSafe(F.col("__product"))).alias("product_repaired"),
     )
+
+
+def repair_fact(table: KeyedTable, dim_customer: DataFrame, dim_product: DataFrame) -> DataFrame:
+    """Rewrite the stale keys of a stored fact table; returns ``repaired_keys`` of the table as it was.
+
+    Only buckets with a stale key are written, in one step; all other values stay.
+    """
+    now, stored = table.manifest(), table.read()
+    repaired = repaired_keys(stored, dim_customer, dim_product)
+    stale = touched_buckets(repaired.where("customer_repaired or product_repaired"), table.keys, now.buckets)
+    if stale:
+        rows = repaired_keys(table.read(stale), dim_customer, dim_product).select(*stored.columns)
+        table.replace(rows, now.buckets, stale, "repair", now.version)
+    return repaired

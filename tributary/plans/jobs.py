@@ -1,5 +1,5 @@
-"""Batch jobs: each takes a session and a directory of raw tables and
-returns the resulting DataFrame (lazily; nothing runs until an action).
+"""Batch jobs: each takes a session and a directory of raw tables, writes the
+warehouse tables that it needs, and returns the resulting DataFrame.
 
 The directory holds one ``<feed>.parquet`` per raw feed, as written by the
 ingestion layer or exported from it.
@@ -15,8 +15,10 @@ from tributary.operators.joins import union_tagged
 from tributary.operators.quality import REJECTION, WARNING
 from tributary.operators.schema import enforce_schema
 from tributary.plans import audits, customers, facts, inventory, orders, products, reports
+from tributary.plans.rules import ORDER_CHECKS_WITH_RETURNS
 from tributary.plans.warehouse import CHANNELS, Warehouse
 from tributary.sources.feeds import CUSTOMER_FEEDS, FEEDS, ORDER_FEEDS, PRODUCT_FEEDS
+from tributary.streaming.keyed import KeyedTable
 
 FACT_CUTOFF = "2026-01-01T00:00:00Z"
 
@@ -219,6 +221,57 @@ def fact_key_audit(spark: SparkSession, source_dir: str, cutoff: str = FACT_CUTO
     return facts.stale_keys(stored, current)
 
 
+def _keyed(wh: Warehouse, name: str, keys: tuple[str, ...], rows: DataFrame) -> KeyedTable:
+    """``rows`` stored as a table that later steps change in place."""
+    table = KeyedTable(wh.spark, f"{wh.root}/{name}", keys)
+    table.upsert(rows, lambda found: found, "load", 0)
+    return table
+
+
+def fact_repair(spark: SparkSession, source_dir: str, cutoff: str = FACT_CUTOFF) -> DataFrame:
+    """Build the order fact from files before ``cutoff``, then repair its keys after all later dimension changes."""
+    past, now = Warehouse(spark, source_dir, before=cutoff), _wh(spark, source_dir)
+    fact = _keyed(past, "gold_sales/fact", ("order_source", "order_id"), past.fact_orders)
+    return facts.repair_fact(fact, now.dim_customer, now.dim_product).drop("_ingested_at", "_updated_at")
+
+
+def replay_order_findings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Current orders after returns, negative orders in quarantine until now, are accepted."""
+    wh, parts = _wh(spark, source_dir), []
+    for channel, feed in CHANNELS.items():
+        kept = orders.current_orders(orders.typed_events(wh.raw(feed)), keep_ties=True).withColumn("released", F.lit(False))
+        table = _keyed(wh, f"silver_sales/{feed}_replayed", ("order_id",), kept)
+        orders.replay_findings(table, wh.findings(feed), feed, ORDER_CHECKS_WITH_RETURNS, 1)
+        parts.append((channel, table.read().select(*orders.CURRENT_COLUMNS[:10], "released")))
+    return union_tagged(parts, "order_source")
+
+
+def revenue_restatement_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How late files and corrections changed each month's orders and revenue since its first report."""
+    return orders.monthly_restatement(order_change_log(spark, source_dir))
+
+
+def dim_customer_with_deletes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The customer dimension with histories that end while a customer is removed at the CRM."""
+    notices = spark.read.parquet(f"{source_dir.rstrip('/')}/source_deletes.parquet")
+    dim = customers.dim_customer_with_deletes(_wh(spark, source_dir).customer_changes, notices)
+    return dim.drop("_ingested_at", "_updated_at")
+
+
+def fact_orders_with_deletes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The order fact without orders that their source removed, and with no customer while one is removed."""
+    wh = _wh(spark, source_dir)
+    notices = spark.read.parquet(f"{source_dir.rstrip('/')}/source_deletes.parquet")
+    dim = wh.stored("gold_shared/dim_customer_with_deletes", lambda: customers.dim_customer_with_deletes(wh.customer_changes, notices))
+    left = wh.stored("silver_sales/orders_with_deletes", lambda: orders.without_removed(wh.all_current_orders, notices, CHANNELS))
+    matched = facts.orders_with_versions(left, dim, wh.dim_product)
+    return matched.select(
+        "order_source", "order_id", "customer_key", "product_key", "customer_id", "product_id", "order_date", "quantity", "amount",
+        "status", "shipping_region", F.col("customer_version_start").alias("customer_start"),
+        F.col("product_version_start").alias("product_start"),
+    )
+
+
 # -- data quality and delivery audits ----------------------------------------
 def data_quality_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return audits.data_quality_summary(_wh(spark, source_dir))

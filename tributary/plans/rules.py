@@ -28,6 +28,18 @@ ORDER_CHECKS = Checks(
     warn=RuleSet.of(("unknown_status", f"status NOT IN {_in_list(VALID_STATUSES)}")),
 )
 
+# The same, for shops that book a return as a negative order; zero is still an error.
+ORDER_CHECKS_WITH_RETURNS = Checks(
+    reject=RuleSet.of(
+        ("missing_order_id", "order_id IS NULL"),
+        ("missing_or_invalid_quantity", f"{int_text_sql('quantity')} IS NULL"),
+        ("zero_quantity", f"{int_text_sql('quantity')} = 0"),
+        ("missing_or_invalid_amount", "amount IS NULL"),
+        ("zero_amount", "amount = 0"),
+    ),
+    warn=ORDER_CHECKS.warn,
+)
+
 _CUSTOMER_ID = ("missing_customer_id", "customer_id IS NULL")
 _UPDATED_AT = ("missing_or_invalid_updated_at", f"{time_text_sql('updated_at')} IS NULL")
 

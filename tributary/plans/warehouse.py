@@ -1,12 +1,14 @@
 """One warehouse load, wired end to end over a directory of raw tables.
 
-``Warehouse`` builds each table lazily from the raw feeds and keeps the
-DataFrame, so tables that depend on each other share one plan.  Nothing is
-computed until an action runs.
+``Warehouse`` writes each table that is asked for once and reads it back, so
+tables that depend on each other share stored results.  Joins with a stored
+dimension also shuffle both sides afresh, which lets Spark split the orders of
+one very large customer among several tasks.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tributary.functions.clock import Clock, load_clock
 from tributary.operators.joins import union_tagged
 from tributary.plans import customers, facts, inventory, orders, products
+from tributary.session import new_folder
 from tributary.sources.feeds import CUSTOMER_FEEDS, FEEDS, ORDER_FEEDS, PRODUCT_FEEDS, read_raw
 
 CHANNELS = {"sap": "sap_orders", "webshop": "webshop_orders"}
@@ -23,17 +26,33 @@ class Warehouse:
     """Every table of the warehouse over the raw tables in ``source_dir``.
 
     ``before`` restricts the raw tables to files modified before that UTC
-    instant, giving the warehouse as it stood then.
+    instant, giving the warehouse as it stood then.  Tables are written below
+    ``root``, by default a new folder for each load.
     """
 
     def __init__(
-        self, spark: SparkSession, source_dir: str, clock: Clock = load_clock, before: str | None = None
+        self,
+        spark: SparkSession,
+        source_dir: str,
+        clock: Clock = load_clock,
+        before: str | None = None,
+        root: str | None = None,
     ) -> None:
         self.spark = spark
         self.source_dir = source_dir
         self.clock = clock
         self.before = before
+        self.root = root or new_folder(spark, "warehouse")
         self._raw: dict[str, DataFrame] = {}
+        self._stored: dict[str, DataFrame] = {}
+
+    def stored(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        """The table ``name`` (``schema/table``), written on first use."""
+        if name not in self._stored:
+            path, rows = f"{self.root}/{name}", build()
+            rows.write.mode("overwrite").parquet(path)
+            self._stored[name] = self.spark.read.schema(rows.schema).parquet(path)
+        return self._stored[name]
 
     def raw(self, feed: str) -> DataFrame:
         if feed not in self._raw:
@@ -42,6 +61,9 @@ class Warehouse:
 
     # -- findings ---------------------------------------------------------
     def findings(self, feed: str) -> DataFrame:
+        return self.stored(f"silver_data_quality/{feed}_findings", lambda: self._findings(feed))
+
+    def _findings(self, feed: str) -> DataFrame:
         if feed in ORDER_FEEDS:
             return orders.order_findings(self.raw(feed), feed, self.clock)
         if feed in CUSTOMER_FEEDS:
@@ -61,10 +83,11 @@ class Warehouse:
 
     # -- sales ------------------------------------------------------------
     def order_log(self, feed: str) -> DataFrame:
-        return orders.change_log(orders.typed_events(self.raw(feed)))
+        return self.stored(f"logs/{feed}", lambda: orders.change_log(orders.typed_events(self.raw(feed))))
 
     def current_orders(self, feed: str) -> DataFrame:
-        return orders.current_orders(orders.typed_events(self.raw(feed)), self.clock)
+        events = orders.typed_events(self.raw(feed))
+        return self.stored(f"silver_sales/{feed}", lambda: orders.current_orders(events, self.clock))
 
     @cached_property
     def all_current_orders(self) -> DataFrame:
@@ -76,11 +99,11 @@ class Warehouse:
 
     @cached_property
     def customer_changes(self) -> DataFrame:
-        return customers.customer_changes(self.customer_raws(), self.clock)
+        return self.stored("silver_customers/customers", lambda: customers.customer_changes(self.customer_raws(), self.clock))
 
     @cached_property
     def dim_customer(self) -> DataFrame:
-        return customers.dim_customer(self.customer_changes, None, self.clock)
+        return self.stored("gold_shared/dim_customer", lambda: customers.dim_customer(self.customer_changes, None, self.clock))
 
     # -- products ---------------------------------------------------------
     def product_raws(self) -> dict[str, DataFrame]:
@@ -88,11 +111,11 @@ class Warehouse:
 
     @cached_property
     def product_changes(self) -> DataFrame:
-        return products.product_changes(self.product_raws(), self.clock)
+        return self.stored("silver_products/products", lambda: products.product_changes(self.product_raws(), self.clock))
 
     @cached_property
     def dim_product(self) -> DataFrame:
-        return products.dim_product(self.product_changes, None, self.clock)
+        return self.stored("gold_shared/dim_product", lambda: products.dim_product(self.product_changes, None, self.clock))
 
     # -- facts ------------------------------------------------------------
     @cached_property
@@ -101,16 +124,17 @@ class Warehouse:
 
     @cached_property
     def fact_orders(self) -> DataFrame:
-        return facts.fact_orders(self.orders_with_versions, self.clock)
+        return self.stored("gold_sales/fact_orders", lambda: facts.fact_orders(self.orders_with_versions, self.clock))
 
     # -- inventory --------------------------------------------------------
     @cached_property
     def inventory_current(self) -> DataFrame:
-        return inventory.current_inventory(inventory.typed_counts(self.raw("wms_inventory")), self.clock)
+        counts = inventory.typed_counts(self.raw("wms_inventory"))
+        return self.stored("silver_operations/inventory", lambda: inventory.current_inventory(counts, self.clock))
 
     @cached_property
     def inventory_snapshot(self) -> DataFrame:
-        return inventory.snapshot(self.inventory_current)
+        return self.stored("gold_operations/inventory_snapshot", lambda: inventory.snapshot(self.inventory_current))
 
 
 ALL_FEEDS = tuple(FEEDS)

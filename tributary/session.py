@@ -9,6 +9,8 @@ into broadcast joins only after measuring their actual size.
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -29,3 +31,9 @@ def builder(app: str = "tributary", master: str | None = None, **overrides: str)
     for k, v in {**SETTINGS, **overrides}.items():
         b = b.config(k, v)
     return b
+
+
+def new_folder(spark: SparkSession, name: str) -> str:
+    """A folder of its own for one load, where all machines can reach it: in ``spark.checkpoint.dir`` or by the warehouse."""
+    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.sql.warehouse.dir")
+    return f"{shared.rstrip('/')}/{name}-{uuid4().hex}"
