@@ -146,7 +146,7 @@ def fit_lexicon(labelled: DataFrame, sample: int = SAMPLE) -> Lexicon:
     lexicon = Lexicon(weights)
 
     phrases = _counted(chosen, lambda texts: _phrases(texts, Lexicon(weights)))
-    harmless = phrases.where(F.col("in_clean") / max(n_clean, 1) > 4 * (F.col("in_toxic") + 0.5) / max(n_toxic, 1))
+    harmless = phrases.where(F.col("in_clean") / max(n_clean, 1) > 4 * (F.col("in_toxic") + 0.25) / max(n_toxic, 1))
     lexicon.exceptions = {r.term for r in harmless.where("in_clean >= 3").collect()}
 
     density = F.pandas_udf(lambda texts: texts.map(Lexicon(weights, lexicon.exceptions).density), "double")
@@ -156,14 +156,17 @@ def fit_lexicon(labelled: DataFrame, sample: int = SAMPLE) -> Lexicon:
 
 
 def _best_threshold(scored: list[tuple[float, bool]]) -> float:
-    """The density that tells most toxic and clean documents apart, in the middle of its gap."""
+    """The density that tells most toxic and clean documents apart, nearer to the clean side of its gap.
+
+    So one clear match in a short text counts, even if the toxic documents seen had several.
+    """
     scored = sorted(scored, reverse=True)
     right = best = 0
     threshold = scored[0][0] * 2 if scored and scored[0][0] else 0.05
     for (density, toxic), (below, _) in zip(scored, [*scored[1:], (0.0, False)]):
         right += 1 if toxic else -1
         if right > best and density > below:
-            best, threshold = right, (density + below) / 2
+            best, threshold = right, below + 0.4 * (density - below)
     return threshold
 
 
