@@ -43,16 +43,17 @@ def data_quality_summary(wh) -> DataFrame:
     return _union(parts)
 
 
-def all_findings(wh) -> DataFrame:
-    return _union([wh.findings(name) for name in FEEDS])
-
-
 def findings_by_reason_and_day(wh) -> DataFrame:
-    f = all_findings(wh)
-    file_time = F.try_variant_get(F.col("_row_data"), "$._source_file_modified_at", "timestamp")
-    return f.groupBy(
-        F.col("_driving_table").alias("feed"), utc_date(file_time).alias("delivery_day"), "_severity", "_finding_reason"
-    ).agg(F.count(F.lit(1)).alias("findings"))
+    """Findings per feed, delivery day, severity and reason, counted without packing the raw rows."""
+    rejected, reason = F.col(REJECTION).isNotNull(), F.coalesce(REJECTION, WARNING)
+    found = [
+        wh.evaluated(name).where(reason.isNotNull()).select(
+            F.lit(name).alias("feed"), utc_date("_source_file_modified_at").alias("delivery_day"),
+            F.when(rejected, "rejected").otherwise("warning").alias("_severity"), reason.alias("_finding_reason"),
+        )
+        for name in FEEDS
+    ]
+    return _union(found).groupBy("feed", "delivery_day", "_severity", "_finding_reason").agg(F.count(F.lit(1)).alias("findings"))
 
 
 def duplicate_delivery_report(wh) -> DataFrame:

@@ -18,7 +18,7 @@ from tributary.functions.parsing import utc_date
 from tributary.functions.parsing import parse_int_text, parse_time_text
 from tributary.operators.enrich import ChangeSource, multi_source_changes
 from tributary.functions.keys import surrogate_key
-from tributary.operators.history import START, backfill_seeds, scd2_history, seeded_start, sentinel
+from tributary.operators.history import END, START, backfill_seeds, scd2_history, seeded_start, sentinel
 from tributary.operators.schema import enforce_schema
 from tributary.operators.quality import accepted_rows, evaluate_rules, findings
 from tributary.operators.ranking import dedupe_events, latest_by
@@ -104,6 +104,12 @@ def latest_raw(raw: DataFrame, feed: str) -> DataFrame:
     return latest_by(ordered, KEY, greatest_first(["__seq", *rest])).drop("__seq")
 
 
+def newest_raw(raw: DataFrame, feed: str) -> DataFrame:
+    """The row of each customer that lookups take from a feed: by parsed time, then by the raw attributes."""
+    ranked = raw.where(F.col(KEY).isNotNull()).withColumn("__seq", parse_time_text(SEQUENCE))
+    return latest_by(ranked, KEY, greatest_first(["__seq", *_SUPPLIES[feed][1]])).drop("__seq")
+
+
 def _event_key(first_delivered: bool) -> Column:
     """Greatest wins among events sharing (customer, time): raw ties, or earliest day first."""
     if first_delivered:
@@ -197,12 +203,18 @@ def seeds(changes: DataFrame) -> DataFrame:
     return backfill_seeds(changes, KEY, SEQUENCE, [F.col(SEQUENCE).asc_nulls_last(), *_dim_tie()])
 
 
+def checked_changes(changes: DataFrame) -> DataFrame:
+    """Change rows as the dimension declares them; a column that it does not declare is an error before anything is written."""
+    return enforce_schema(changes.drop("_driving_table"), DIM_DDL, generated=("customer_key", START, END))
+
+
 def dim_customer(changes: DataFrame, seeded: DataFrame | None = None, clock: Clock = load_clock) -> DataFrame:
     """Versioned customer dimension (SCD Type 2) with surrogate keys.
 
     The history of the customers in ``seeded`` (``customer_id``), or of every
     customer if that is None, starts at 1900-01-01; others start at their first event.
     """
+    checked_changes(changes)
     events, first_start = seeded_start(changes.select(*CHANGE_COLUMNS), seeded, KEY)
     versions = scd2_history(events, KEY, SEQUENCE, TRACKED, _dim_tie(), first_start=first_start)
     versions = versions.withColumns({"customer_key": surrogate_key(KEY, START), "_updated_at": clock()})

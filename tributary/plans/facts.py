@@ -80,29 +80,22 @@ def missing_key_reasons(matched: DataFrame, dim_customer: DataFrame, dim_product
 def stale_keys(stored: DataFrame, current: DataFrame) -> DataFrame:
     """Facts present in both loads whose matched customer or product version differs.
 
-    A version is identified by (id, __START_AT); NULL compares equal to NULL.
+    A version is identified by its own id and start; two facts without a
+    version are equal, whatever ids their orders have.
     """
-    keys = ["order_source", "order_id"]
-    s = stored.select(
-        *keys,
-        F.col("customer_id").alias("s_cid"), F.col("customer_version_start").alias("stored_customer_start"),
-        F.col("product_id").alias("s_pid"), F.col("product_version_start").alias("stored_product_start"),
-    )
-    c = current.select(
-        *keys,
-        F.col("customer_id").alias("c_cid"), F.col("customer_version_start").alias("current_customer_start"),
-        F.col("product_id").alias("c_pid"), F.col("product_version_start").alias("current_product_start"),
-    )
-    j = s.join(c, keys, "inner")
-    same_customer = F.col("s_cid").eqNullSafe(F.col("c_cid")) & F.col("stored_customer_start").eqNullSafe(
-        F.col("current_customer_start")
-    )
-    same_product = F.col("s_pid").eqNullSafe(F.col("c_pid")) & F.col("stored_product_start").eqNullSafe(
-        F.col("current_product_start")
-    )
-    return j.where(~(same_customer & same_product)).select(
-        *keys, "stored_customer_start", "current_customer_start", "stored_product_start", "current_product_start"
-    )
+    keys, sides = ["order_source", "order_id"], ("customer", "product")
+
+    def versions(facts: DataFrame, load: str) -> DataFrame:
+        found = [
+            F.when(F.col(f"{side}_version_start").isNotNull(), F.struct(f"{side}_id", F.col(f"{side}_version_start").alias("start")))
+            .alias(f"{load}_{side}") for side in sides
+        ]
+        return facts.select(*keys, *found)
+
+    both = versions(stored, "stored").join(versions(current, "current"), keys)
+    same = [F.col(f"stored_{side}").eqNullSafe(F.col(f"current_{side}")) for side in sides]
+    starts = [F.col(f"{load}_{side}.start").alias(f"{load}_{side}_start") for side in sides for load in ("stored", "current")]
+    return both.where(~(same[0] & same[1])).select(*keys, *starts)
 
 
 def repaired_keys(fact: DataFrame, dim_customer: DataFrame, dim_product: DataFrame) -> DataFrame:

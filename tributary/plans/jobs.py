@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from tributary.operators.history import with_unknown_member
 from tributary.operators.joins import union_tagged
 from tributary.operators.quality import REJECTION, WARNING
-from tributary.operators.schema import enforce_schema
 from tributary.plans import audits, customers, facts, inventory, orders, products, reports
 from tributary.plans.rules import ORDER_CHECKS_WITH_RETURNS
 from tributary.plans.warehouse import CHANNELS, Warehouse
@@ -302,14 +301,14 @@ def late_arrival_report(spark: SparkSession, source_dir: str) -> DataFrame:
 def enforce_target_schema(spark: SparkSession, source_dir: str) -> DataFrame:
     """Change rows of both dimensions checked against their declared schemas.
 
-    Each dimension's rows pass through ``enforce_schema`` (which fails on an
-    undeclared column); the result reports per target the declared columns
+    A column that the dimension does not declare is an error before any row is
+    written; the result reports per target the declared columns
     and the rows that conform.
     """
     wh = _wh(spark, source_dir)
     checked = [
-        ("dim_customer", enforce_schema(wh.dim_customer, customers.DIM_DDL), customers.DIM_DDL),
-        ("dim_product", enforce_schema(wh.dim_product, products.DIM_DDL), products.DIM_DDL),
+        ("dim_customer", customers.checked_changes(wh.customer_changes), customers.DIM_DDL),
+        ("dim_product", products.checked_changes(wh.product_changes), products.DIM_DDL),
     ]
     parts = [
         df.agg(F.count(F.lit(1)).alias("rows")).select(

@@ -15,7 +15,7 @@ from tributary.functions.ordering import greatest_first
 from tributary.functions.parsing import utc_date
 from tributary.operators.enrich import ChangeSource, multi_source_changes
 from tributary.functions.keys import surrogate_key
-from tributary.operators.history import START, backfill_seeds, scd2_history, seeded_start
+from tributary.operators.history import END, START, backfill_seeds, scd2_history, seeded_start
 from tributary.operators.schema import enforce_schema
 from tributary.operators.quality import accepted_rows, evaluate_rules, findings
 from tributary.operators.ranking import dedupe_events, latest_by
@@ -65,6 +65,11 @@ def feed_events(raw: DataFrame, feed: str, first_delivered: bool = False) -> Dat
     return dedupe_events(typed, KEY, SEQUENCE, first + greatest_first([_RAW_TIE]))
 
 
+def newest_raw(raw: DataFrame, feed: str) -> DataFrame:
+    """The row of each product that lookups take from a feed: by file time, then by the raw attributes."""
+    return latest_by(raw.where(F.col(KEY).isNotNull()), KEY, greatest_first([SEQUENCE, *_SUPPLIES[feed][1]]))
+
+
 def _event_key(first_delivered: bool) -> Column:
     if first_delivered:
         return F.struct((-F.unix_date(utc_date(SEQUENCE))).alias("d"), F.col(_RAW_TIE).alias("t"))
@@ -127,8 +132,14 @@ def seeds(changes: DataFrame) -> DataFrame:
     return backfill_seeds(changes, KEY, SEQUENCE, [F.col(SEQUENCE).asc_nulls_last(), *_dim_tie()])
 
 
+def checked_changes(changes: DataFrame) -> DataFrame:
+    """Change rows as the dimension declares them; a column that it does not declare is an error before anything is written."""
+    return enforce_schema(changes.drop("_driving_table"), DIM_DDL, generated=("product_key", START, END))
+
+
 def dim_product(changes: DataFrame, seeded: DataFrame | None = None, clock: Clock = load_clock) -> DataFrame:
     """Versioned product dimension; only a price change opens a version (see ``dim_customer`` for ``seeded``)."""
+    checked_changes(changes)
     events, first_start = seeded_start(changes.select(*CHANGE_COLUMNS), seeded, KEY)
     versions = scd2_history(events, KEY, SEQUENCE, TRACKED, _dim_tie(), first_start=first_start)
     versions = versions.withColumns({"product_key": surrogate_key(KEY, START), "_updated_at": clock()})

@@ -65,20 +65,12 @@ def customer_order_summary(fact: DataFrame) -> DataFrame:
 def top_customers_by_revenue(fact: DataFrame, top: int = 100) -> DataFrame:
     """Customers ranked by revenue, ties at the boundary kept.
 
-    The ``top``-th largest revenue is found with a bounded top-k (no global
-    sort) and applied as a scalar filter; only the customers at or above it
-    are ranked.
+    Spark limits each partition to its own first ranks before it ranks all together.
     """
     per_customer = fact.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
         F.sum(money()).alias("revenue"), F.count(F.lit(1)).alias("orders")
     )
-    # The top-th largest revenue, as a scalar subquery evaluated once.
-    cutoff = (
-        per_customer.select("revenue").orderBy(F.col("revenue").desc_nulls_last()).limit(top)
-        .agg(F.min("revenue")).scalar()
-    )
-    kept = per_customer.where(F.col("revenue") >= cutoff)
-    ranked = kept.withColumn("rank", F.rank().over(Window.orderBy(F.col("revenue").desc_nulls_last())).cast("int"))
+    ranked = per_customer.withColumn("rank", F.rank().over(Window.orderBy(F.col("revenue").desc_nulls_last())))
     return ranked.where(F.col("rank") <= top).select("customer_id", "revenue", "orders", "rank")
 
 

@@ -63,10 +63,13 @@ class Flows:
 
     # -- plumbing ---------------------------------------------------------
     def _raw_columns(self, df: DataFrame, feed: str) -> DataFrame:
-        """Rows of a raw table; a field that its source has not sent yet is NULL."""
-        declared = T.StructType.fromDDL(FEEDS[feed].ddl) if feed in FEEDS else []
-        missing = [F.lit(None).cast(f.dataType).alias(f.name) for f in declared if f.name not in df.columns]
-        return df.select(*(c for c in df.columns if c != BATCH), *missing)
+        """Rows of a raw table with a feed's declared fields in their declared types, so that stored tables keep one type.
+
+        A field that its source has not sent yet is NULL.
+        """
+        declared = {f.name: f.dataType for f in T.StructType.fromDDL(FEEDS[feed].ddl)} if feed in FEEDS else {}
+        sent = [F.col(f"`{c}`").try_cast(declared[c]).alias(c) if c in declared else F.col(f"`{c}`") for c in df.columns if c != BATCH]
+        return df.select(*sent, *(F.lit(None).cast(kind).alias(c) for c, kind in declared.items() if c not in df.columns))
 
     def _stream(self, name: str, feed: str, handle: Callable[[DataFrame, int], None], stop_early: bool = False) -> bool:
         """Run one flow over the new rows of a raw table; False if the table is empty."""
@@ -156,7 +159,7 @@ class Flows:
             if logged is not None:
                 earlier = logged.where((F.col("flow") == feed) & (F.col("batch") != int(bid)))
                 events = events.join(earlier.select(key, domain.sequence).distinct(), [key, domain.sequence], "left_anti")
-            raws = {f: self._lookup_raw(f) for f in domain.feeds}
+            raws = {f: self._lookup(domain, f, events) for f in domain.feeds}
             batch_keys = events.select(key).distinct()
             visibility = "delivery_day" if self.enrichment == "delivery_day" else None
             changes = domain.changes(raws, {feed: events}, batch_keys, visibility, self.enrichment == "delivery_day")
@@ -166,12 +169,31 @@ class Flows:
 
         self._stream(f"{domain.log_name}_{feed}", feed, handle, stop_early)
 
-    def _lookup_raw(self, feed: str) -> DataFrame:
-        """A lookup table read afresh, so each batch sees every file loaded so far.
+    def _newest(self, domain: "Domain", feed: str) -> KeyedTable:
+        return KeyedTable(self.spark, self.gen.table("lookups", feed), (domain.key,))
+
+    def lookup_flow(self, domain: "Domain", feed: str) -> None:
+        """Keep the newest row of each key of a feed, for the change flows of the other feeds."""
+        newest = self._newest(domain, feed)
+
+        def handle(raw: DataFrame, bid: int) -> None:
+            newest.upsert(domain.newest(raw, feed), lambda rows: domain.newest(rows, feed), feed, bid)
+
+        self._stream(f"lookup_{feed}", feed, handle)
+
+    def _lookup(self, domain: "Domain", feed: str, events: DataFrame) -> DataFrame:
+        """What other feeds' events take from ``feed``.
 
-        A feed with nothing loaded yet is an empty table of its declared columns.
+        Enrichment as of the load needs only each key's newest row, from the
+        buckets that hold keys of ``events``; enrichment by delivery day needs
+        all rows.  A feed with nothing loaded yet is an empty table.
         """
-        df = read_raw_table(self.spark, self.layout, feed)
+        if self.enrichment == "delivery_day":
+            df = read_raw_table(self.spark, self.layout, feed)
+        else:
+            newest = self._newest(domain, feed)
+            now = newest.manifest()
+            df = newest.read(touched_buckets(events, [domain.key], now.buckets)) if now else None
         if df is None:
             ddl = FEEDS[feed].ddl + ", _source_file STRING, _source_file_modified_at TIMESTAMP, _ingested_at TIMESTAMP"
             return self.spark.createDataFrame([], ddl)
@@ -212,7 +234,7 @@ class Flows:
             if seeded is None and not self.seed_all:
                 seeded = log.select(domain.key).limit(0)
             n = log_buckets(self.spark, gen.log(domain.log_name), self.buckets)
-            target.replace(domain.dim(log, seeded), n, touched, domain.log_name, bid)
+            target.replace(domain.dim(log.drop("flow", "batch", BUCKET), seeded), n, touched, domain.log_name, bid)
 
         stream = self.spark.readStream.schema("bucket INT, flow STRING, batch LONG").parquet(notices)
         query = (
@@ -225,6 +247,9 @@ class Flows:
         _finish(query, False)
 
     def run_domain(self, domain: "Domain", stop_early: bool = False) -> None:
+        if self.enrichment == "load":
+            for feed in domain.feeds:
+                self.lookup_flow(domain, feed)
         for feed in domain.feeds:
             self.change_flow(domain, feed, stop_early)
         self.seed_flow(domain)
@@ -275,6 +300,7 @@ class Domain:
     feeds: tuple[str, ...]
     findings: Callable
     feed_events: Callable
+    newest: Callable
     changes: Callable
     dim: Callable
 
@@ -287,6 +313,7 @@ CUSTOMER = Domain(
     feeds=CUSTOMER_FEEDS,
     findings=customers.customer_findings,
     feed_events=customers.feed_events,
+    newest=customers.newest_raw,
     changes=lambda raws, ev, keys, vis, first: customers.customer_changes(
         raws, visibility=vis, event_filter=ev, lookup_keys=keys, first_delivered=first
     ),
@@ -301,6 +328,7 @@ PRODUCT = Domain(
     feeds=PRODUCT_FEEDS,
     findings=products.product_findings,
     feed_events=products.feed_events,
+    newest=products.newest_raw,
     changes=lambda raws, ev, keys, vis, first: products.product_changes(
         raws, visibility=vis, event_filter=ev, lookup_keys=keys, first_delivered=first
     ),
