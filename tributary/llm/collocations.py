@@ -171,12 +171,16 @@ def _candidates(docs: DataFrame, shorter: DataFrame, size: int, least: int) -> D
                 both = (a >= 0) & (b >= 0)
                 pairs, n = np.unique(a[both] * len(second.numbers) + b[both], return_counts=True)
                 a, b = np.divmod(pairs, max(len(second.numbers), 1))
-                yield pd.DataFrame({"first": first.numbers[a], "second": second.numbers[b], "n": n})
+                begins = np.flatnonzero(np.diff(a, prepend=-1))
+                if len(begins):  # all that follows one phrase in one row, which takes less room on its way
+                    after = {"second": np.split(second.numbers[b], begins[1:]), "n": np.split(n.astype(np.int32), begins[1:])}
+                    yield pd.DataFrame({"first": first.numbers[a[begins]], **after})
 
-        return docs.mapInPandas(find, "first long, second long, n long")
+        return docs.mapInPandas(find, "first long, second array<long>, n array<int>")
 
     tries = _tries(shorter, size - 1)
-    pairs = _united([following(a, b) for a, b in product(tries, tries)]).groupBy("first", "second").agg(F.sum("n").alias("n"))
+    rows = _united([following(a, b) for a, b in product(tries, tries)]).repartition("first")
+    pairs = rows.select("first", F.inline(F.arrays_zip("second", "n"))).groupBy("first", "second").agg(F.sum("n").alias("n"))
     begins = shorter.select(F.col("number").alias("first"), "lang", F.col("phrase").alias("begin"))
     ends = shorter.select(F.col("number").alias("second"), F.substring_index("phrase", " ", -1).alias("end"))
     found = checkpointed(pairs.where(F.col("n") >= least)).join(begins, "first").join(ends, "second")
