@@ -18,3 +18,11 @@ def test_each_stage_takes_odd_rows(spark, sf001, documents, odd_docs):
             kept = stage(spark, rows, sf001)
             assert kept.columns[: len(docs.columns)] == docs.columns, name
             assert bool(kept.count()) == bool(rows.count()), name
+
+
+def test_columns_named_like_an_operators_own_keep_their_values(spark, sf001, documents):
+    docs = documents.limit(50).withColumns({"Quality": F.lit("mine"), "copy_number": F.lit(-1)})
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, docs, sf001)
+        assert kept.columns == docs.columns, name
+        assert {tuple(r) for r in kept.select("Quality", "copy_number").distinct().collect()} == {("mine", -1)}, name

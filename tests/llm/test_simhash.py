@@ -65,5 +65,12 @@ def test_components_of_chains_and_stars(spark):
 def test_one_document_of_each_group_stays(odd_docs):
     kept = [(r.doc_id, r.text) for r in one_of_each_group(odd_docs).collect()]
     assert sorted(d for d, _ in kept if d is not None) == [1, 3, 5, 6, 7, 8]
-    assert sum(d is None for d, _ in kept) == 2
+    assert [t for d, t in kept if d is None] == ["no name"]  # the null text without a name is like document 3
     assert near_duplicates(odd_docs.limit(0)).count() == 0
+
+
+def test_different_texts_with_one_identifier_all_stay(spark):
+    texts = ["a b c d e", "quite another text here", "v w x y z"]
+    rows = [(5, texts[0]), (5, texts[1]), (5, texts[1]), (4, texts[0]), (None, texts[2]), (None, texts[2])]
+    kept = one_of_each_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(4, texts[0]), (5, texts[1]), (None, texts[2])], key=str)

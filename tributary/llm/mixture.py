@@ -48,6 +48,7 @@ def mix_sources(
     id_col: str = "doc_id",
     text_col: str = "text",
     source_col: str = "source",
+    into: str = "copy_number",
 ) -> DataFrame:
     """Repeat or leave out documents so that sources have their target shares of the bytes, in shuffled order.
 
@@ -58,11 +59,11 @@ def mix_sources(
     a Poisson distribution with its source's rate; so the choice is
     reproducible and needs no state.
 
-    Returns the columns of ``docs`` and ``copy_number`` (from 1).  A null source
+    Returns the columns of ``docs`` and the number of the copy (from 1) as ``into``.  A null source
     is a source of its own; a null text has no bytes but can appear.  Equal rows
     are repeated equally often.  An empty table gives an empty result.
     """
-    names = [c for c in docs.columns if c != "copy_number"]
+    names = [c for c in docs.columns if c != into]
     rates = checkpointed(repetition_rates(docs, source_col, text_col, weights, smoothing, epochs))
     rates = small_enough(rates.select(F.col("source").alias("_source"), poisson_cdf(F.col("rate")).alias("_cdf")))
 
@@ -75,4 +76,4 @@ def mix_sources(
     copies = rows.where("copies > 0").select("row", F.explode(F.sequence(F.lit(1), "copies")).alias("copy_number"))
     order = F.xxhash64(F.lit(seed + 1), F.col("row").getField(id_col), F.col("row").getField(text_col), "copy_number")
     shuffled = copies.withColumn("order", order).repartition("order").sortWithinPartitions("order")
-    return shuffled.select(*(F.col("row").getField(c).alias(c) for c in names), "copy_number")
+    return shuffled.select(*(F.col("row").getField(c).alias(c) for c in names), F.col("copy_number").alias(into))

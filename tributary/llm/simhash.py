@@ -72,6 +72,14 @@ def close_pairs(prints: DataFrame, max_bits: int = 3) -> DataFrame:
     return lookups.join(stored, ["half", "key"]).where(near & once).select("a", "b")
 
 
+def first_of_groups(hashed: DataFrame, order: Column, max_bits: int) -> DataFrame:
+    """For each fingerprint ``fp`` of ``hashed`` the smallest ``order`` among the rows of its group, as ``first``."""
+    prints = checkpointed(hashed.groupBy("fp").agg(F.min(order).alias("first")))
+    roots = components(close_pairs(prints, max_bits)).withColumnRenamed("node", "fp")
+    rooted = prints.join(roots, "fp", "left").withColumn("root", F.coalesce("root", "fp"))
+    return rooted.drop("first").join(rooted.groupBy("root").agg(F.min("first").alias("first")), "root").select("fp", "first")
+
+
 def near_duplicates(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 3, max_bits: int = 3
 ) -> DataFrame:
@@ -86,11 +94,7 @@ def near_duplicates(
     hashed = checkpointed(docs.select(
         F.col(id_col).alias("doc_id"), fingerprint(F.col(text_col), shingle_words).alias("fp")
     ))
-    prints = checkpointed(hashed.groupBy("fp").agg(F.min("doc_id").alias("first_id")))
-    roots = components(close_pairs(prints, max_bits)).withColumnRenamed("node", "fp")
-    rooted = prints.join(roots, "fp", "left").withColumn("root", F.coalesce("root", "fp"))
-    names = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    named = rooted.join(names, "root").select("fp", "component_id")
+    named = first_of_groups(hashed, F.col("doc_id"), max_bits).withColumnRenamed("first", "component_id")
     return hashed.join(named, "fp").select(
         "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id"
     )
@@ -99,12 +103,20 @@ def near_duplicates(
 def one_of_each_group(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 3, max_bits: int = 3
 ) -> DataFrame:
-    """The rows of ``docs`` without near-duplicates: of each component the row with the smallest identifier.
+    """The rows of ``docs`` without near-duplicates: one row of each group stays.
 
-    Rows that repeat an identifier are one document.  Rows without an
-    identifier cannot be told apart from others and all stay.
+    That is the row with the smallest identifier; between texts that share it, a
+    hash of the text decides.  A row without an identifier stays only if its
+    whole group has none.  Of rows with equal identifier and text, one stays.
     """
-    groups = near_duplicates(docs, id_col, text_col, shingle_words, max_bits)
-    dropped = groups.where("doc_id <> component_id").select(F.col("doc_id").alias(id_col)).distinct()
-    named = docs.where(F.col(id_col).isNotNull()).join(dropped, id_col, "left_anti").dropDuplicates([id_col])
-    return named.select(docs.columns).unionByName(docs.where(F.col(id_col).isNull()))
+    key = {"doc_id": F.col(id_col), "text_hash": F.xxhash64(text_col)}
+    hashed = checkpointed(docs.select(
+        *(c.alias(name) for name, c in key.items()), fingerprint(F.col(text_col), shingle_words).alias("fp")
+    ))
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash")
+    others = hashed.join(first_of_groups(hashed, order, max_bits), "fp").where(order != F.col("first"))
+    dropped = others.select(F.col("doc_id").alias("dropped_id"), F.col("text_hash").alias("dropped_hash")).distinct()
+    rows = docs.select(F.struct(*docs.columns).alias("row"), *(c.alias(name) for name, c in key.items()))
+    same = F.col("doc_id").eqNullSafe(F.col("dropped_id")) & (F.col("text_hash") == F.col("dropped_hash"))
+    kept = rows.join(dropped, same, "left_anti").dropDuplicates(["doc_id", "text_hash"])
+    return kept.select(*(F.col("row").getField(c).alias(c) for c in docs.columns))
