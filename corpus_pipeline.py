@@ -3,6 +3,11 @@
 Each stage takes a session, the documents that the stage before it kept, and
 the folder with the other tables.  All but the last return the columns of
 ``documents``; the last adds ``shard`` and ``slot``.
+
+Columns that an operator would name alike keep their values.  A null text
+counts as an empty one, which is good text; all empty texts are near-duplicates
+of each other.  Repeated rows are near-duplicates too.  Of different texts with
+one identifier each is judged on its own.  An empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -12,7 +17,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tributary.llm.common import shared_folder, table
+from tributary.llm.common import shared_folder, table, unused_name
 from tributary.llm.decontaminate import benchmark_overlap
 from tributary.llm.jobs import BENCHMARK_WINDOW, MAX_BITS, SHARDS, SHINGLE_WORDS, quality_classifier
 from tributary.llm.mixture import mix_sources
@@ -22,8 +27,9 @@ from tributary.llm.simhash import one_of_each_group
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents whose perplexity is beyond what trusted documents of their language have."""
-    judged = quality_classifier(docs, table(spark, data_dir, "labels")).judge(docs)
-    return judged.where("quality.kept").select(docs.columns)
+    verdict = unused_name(docs, "quality")
+    judged = quality_classifier(docs, table(spark, data_dir, "labels")).judge(docs, into=verdict)
+    return judged.where(F.col(verdict)["kept"]).select(docs.columns)
 
 
 def keep_one_near_duplicate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -39,7 +45,7 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Repeat or leave out documents so that small sources weigh more than their size."""
-    return mix_sources(docs).select(docs.columns)
+    return mix_sources(docs, into=unused_name(docs, "copy_number")).select(docs.columns)
 
 
 def shard(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
