@@ -123,23 +123,24 @@ def change_sources(
     event_filter: dict[str, DataFrame] | None = None,
     lookup_keys: DataFrame | None = None,
     first_delivered: bool = False,
+    accepted_lookups: bool = False,
 ) -> list[ChangeSource]:
     """The three feeds as change sources.
 
     Without ``event_filter`` every accepted raw row is an event candidate
     and every raw row a lookup row, read once.  With it, the given frames
     are a feed's only events and the raw tables serve as lookups only
-    (restricted to ``lookup_keys`` when given).
+    (restricted to ``lookup_keys`` when given).  With ``accepted_lookups`` a
+    rejected row supplies nothing to other feeds' events.
     """
     out = []
     for feed, raw in raws.items():
         attrs, _ = _SUPPLIES[feed]
         if event_filter is None:
-            rows = _typed(raw, feed, accepted=CHECKS[feed].reject.column().isNull()).withColumn(
-                "__lookup", F.lit(True)
-            )
+            rows = _typed(raw, feed, accepted=CHECKS[feed].reject.column().isNull())
+            rows = rows.withColumn("__lookup", F.col("__event") if accepted_lookups else F.lit(True))
         else:
-            lookups = _typed(raw, feed)
+            lookups = _typed(accepted_rows(evaluate(raw, feed)) if accepted_lookups else raw, feed)
             if lookup_keys is not None:
                 lookups = lookups.join(lookup_keys, KEY, "left_semi")
             lookups = lookups.withColumns({"__event": F.lit(False), "__lookup": F.lit(True)})
@@ -174,6 +175,7 @@ def customer_changes(
     event_filter: dict[str, DataFrame] | None = None,
     lookup_keys: DataFrame | None = None,
     first_delivered: bool = False,
+    accepted_lookups: bool = False,
 ) -> DataFrame:
     """Full-width change log, one row per accepted event of any customer feed.
 
@@ -181,9 +183,10 @@ def customer_changes(
     ``"event_time"``: their rows valid at the event's own updated_at.
     ``"delivery_day"``: their newest rows among files delivered up to the
     event's delivery day, as daily incremental runs would see them.
+    ``accepted_lookups`` keeps values of rejected rows out of the log.
     """
     vis = "__vis" if visibility else None
-    sources = change_sources(raws, visibility, event_filter, lookup_keys, first_delivered)
+    sources = change_sources(raws, visibility, event_filter, lookup_keys, first_delivered, accepted_lookups)
     changes = multi_source_changes(sources, KEY, visibility=vis)
     return changes.withColumn("_updated_at", clock()).select(*CHANGE_COLUMNS)
 

@@ -7,19 +7,23 @@ ingestion layer or exported from it.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tributary.operators.history import with_unknown_member
 from tributary.operators.joins import union_tagged
 from tributary.operators.quality import REJECTION, WARNING
-from tributary.plans import audits, customers, facts, inventory, orders, products, reports
+from tributary.plans import audits, customers, facts, inventory, lifecycle, orders, products, reports
 from tributary.plans.rules import ORDER_CHECKS_WITH_RETURNS
 from tributary.plans.warehouse import CHANNELS, Warehouse
 from tributary.sources.feeds import CUSTOMER_FEEDS, FEEDS, ORDER_FEEDS, PRODUCT_FEEDS
 from tributary.streaming.keyed import KeyedTable
 
 FACT_CUTOFF = "2026-01-01T00:00:00Z"
+#: First days of the months that the stock fact covers.
+STOCK_MONTHS = (dt.date(2024, 1, 1), dt.date(2026, 6, 1))
 
 
 def _wh(spark: SparkSession, source_dir: str) -> Warehouse:
@@ -98,6 +102,16 @@ def dim_customer(spark: SparkSession, source_dir: str) -> DataFrame:
     return _wh(spark, source_dir).dim_customer
 
 
+def dim_customer_accepted_lookups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The customer dimension without any value of a quarantined record."""
+    wh = _wh(spark, source_dir)
+    changes = wh.stored(
+        "silver_customers/customers_accepted",
+        lambda: customers.customer_changes(wh.customer_raws(), wh.clock, accepted_lookups=True),
+    )
+    return customers.dim_customer(changes, None, wh.clock).drop("_ingested_at", "_updated_at")
+
+
 def dedupe_customer_events(spark: SparkSession, source_dir: str) -> DataFrame:
     return audits.dedupe_customer_events(_wh(spark, source_dir))
 
@@ -145,6 +159,15 @@ def inventory_by_sku(spark: SparkSession, source_dir: str) -> DataFrame:
     return inventory.by_sku(_wh(spark, source_dir).inventory_current)
 
 
+def fact_stock_month_end(
+    spark: SparkSession, source_dir: str, first: dt.date = STOCK_MONTHS[0], last: dt.date = STOCK_MONTHS[1]
+) -> DataFrame:
+    """Stock and its value per warehouse and sku at every month end, from the last count before it."""
+    wh = _wh(spark, source_dir)
+    counts = inventory.typed_counts(wh.raw("wms_inventory"))
+    return wh.stored("gold_operations/stock_month_end", lambda: inventory.month_end_stock(counts, wh.dim_product, first, last))
+
+
 # -- facts and sales analytics ----------------------------------------------
 def fact_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     return _wh(spark, source_dir).fact_orders
@@ -234,6 +257,17 @@ def fact_repair(spark: SparkSession, source_dir: str, cutoff: str = FACT_CUTOFF)
     return facts.repair_fact(fact, now.dim_customer, now.dim_product).drop("_ingested_at", "_updated_at")
 
 
+def fact_order_lifecycle(spark: SparkSession, source_dir: str, cutoff: str = FACT_CUTOFF) -> DataFrame:
+    """When each order reached each status: a fact loaded from files before ``cutoff``, then updated with the later ones."""
+    wh = _wh(spark, source_dir)
+    events = union_tagged([(ch, orders.typed_events(wh.raw(feed))) for ch, feed in CHANNELS.items()], "order_source")
+    log, fact = (KeyedTable(spark, f"{wh.root}/{name}", lifecycle.KEYS) for name in ("logs/orders", "gold_sales/order_lifecycle"))
+    late = F.col(orders.SEQUENCE) >= F.lit(cutoff).cast("timestamp")
+    for batch, delivered in enumerate((~late, late)):
+        lifecycle.update_lifecycle(log, fact, events.where(delivered), batch)
+    return fact.read()
+
+
 def replay_order_findings(spark: SparkSession, source_dir: str) -> DataFrame:
     """Current orders after returns, negative orders in quarantine until now, are accepted."""
     wh, parts = _wh(spark, source_dir), []

@@ -107,6 +107,22 @@ def read_raw_table(spark: SparkSession, layout: Layout, feed: str) -> DataFrame
     return _read_typed(spark, layout, feed, spark.read)
 
 
+def read_raw_text(spark: SparkSession, layout: Layout, feed: str) -> DataFrame | None:
+    """The raw table with every feed field as the text that its files held.
+
+    A field that is text in one file and a number in another reads back as it
+    was sent: leading zeros, spaces and case stay, and NULL differs from an
+    empty text.  Numbers that JSON cannot state (NaN) have no quotes.
+    """
+    stored = schemas.current(spark, layout.schema_dir(feed))
+    if stored is None or not fs.has_files(spark, layout.bronze(feed)):
+        return None
+    number = {f.name for f in stored.fields if isinstance(f.dataType, T.NumericType)}
+    texts = [F.trim(F.col(f"`{n}`"), F.lit('"')).alias(n) if n in number else F.col(f"`{n}`") for n in stored.names]
+    lineage = T.StructType(_as_text(stored)).add("_source_file", "string").add("_source_file_modified_at", "timestamp")
+    return spark.read.schema(lineage).parquet(layout.bronze(feed)).select(*texts, "_source_file", "_source_file_modified_at")
+
+
 def _load_batch(spark: SparkSession, layout: Layout, feed: str, landing_root: str, batch: DataFrame, batch_id: int):
     lines = batch.where(F.trim(F.col("value")) != "")
     paths = [r[0] for r in lines.select("__path").distinct().collect()]
