@@ -52,6 +52,21 @@ def test_many_tries_longer_phrases_and_odd_rows(spark, odd_docs, monkeypatch):
     assert collocations(docs.limit(0)).count() == 0
 
 
+def test_texts_are_read_once_for_each_length(spark, monkeypatch):
+    monkeypatch.setattr(module, "TRIE_PHRASES", 5)
+    read, lines = spark.sparkContext.accumulator(0), [" ".join(f"w{i * j % 30}" for j in range(1, 12)) for i in range(60)]
+
+    def seen(frames):
+        for frame in frames:
+            read.add(len(frame))
+            yield frame
+
+    docs = spark.createDataFrame([("x", line) for line in lines], "lang string, text string")
+    found = collocations(docs.mapInPandas(seen, docs.schema), least=2).collect()
+    assert sorted(map(tuple, found)) == counted_plainly([("x", line) for line in lines], 3, 2, 2000, 50)
+    assert read.value == 3 * len(lines)
+
+
 def test_trie_finds_its_phrases_only():
     phrases = [f"w{i} w{i * 7 % 500}" for i in range(3000)]
     trie = PhraseTrie([(i, "x", phrase) for i, phrase in enumerate(phrases)], 2)

@@ -1,8 +1,9 @@
 """Phrases that occur far more often than their parts would by chance.
 
-Phrases are counted by tries of candidates that every task holds.  A phrase
-can only be frequent if all its parts are, so candidates are made of frequent
-shorter phrases that follow each other somewhere in the texts.
+A phrase can only be frequent if all its parts are.  So every task finds the
+frequent words by tries, and of the longer phrases it counts those whose
+shorter ones may be frequent.  The texts are read once for each length,
+however many phrases they have.
 """
 
 from __future__ import annotations
@@ -11,7 +12,6 @@ import math
 from array import array
 from collections import Counter
 from collections.abc import Iterable, Iterator
-from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -22,8 +22,10 @@ from pyspark.sql.window import Window
 
 from tributary.llm.common import checkpointed
 
-#: Most phrases of one trie; more are dealt to several tries, each with a pass over the texts.
+#: Most phrases of one trie; more are dealt to several tries.
 TRIE_PHRASES = 1_000_000
+#: Bits that mark frequent phrases, a power of two; where more phrases share them, more rare ones are counted too.
+MARKS = 1 << 28
 #: A-Z in lower case, tabs as spaces, and all that divides phrases as line feeds.
 PLAIN = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t.,;:!?\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz \n\n\n\n\n\n\n\n\n")
 #: Stands between phrases among the words; no word has a full stop.
@@ -136,13 +138,13 @@ def _word_counts(docs: DataFrame) -> DataFrame:
     return docs.mapInPandas(count, "lang string, phrase string, a long").groupBy("lang", "phrase").agg(F.sum("a").alias("a"))
 
 
-def _tries(phrases: DataFrame, longest: int) -> list[Broadcast]:
-    """All of ``phrases`` (``number``, ``lang``, ``phrase``) in tries of bounded size, sent to every task."""
-    parts = max(1, math.ceil(phrases.count() / TRIE_PHRASES))
+def _tries(words: DataFrame) -> list[Broadcast]:
+    """All of ``words`` (``number``, ``lang``, ``phrase``) in tries of bounded size, sent to every task."""
+    parts = max(1, math.ceil(words.count() / TRIE_PHRASES))
     part, found = F.pmod(F.xxhash64("number"), F.lit(parts)), []
     for i in range(parts):
-        rows = phrases.where(part == i).select("number", "lang", "phrase").toLocalIterator()
-        found.append(phrases.sparkSession.sparkContext.broadcast(PhraseTrie(rows, longest)))
+        rows = words.where(part == i).select("number", "lang", "phrase").toLocalIterator()
+        found.append(words.sparkSession.sparkContext.broadcast(PhraseTrie(rows, 1)))
     return found
 
 
@@ -153,57 +155,81 @@ def _united(frames: list[DataFrame]) -> DataFrame:
     return whole
 
 
-def _candidates(docs: DataFrame, shorter: DataFrame, size: int, least: int) -> DataFrame:
-    """Phrases of ``size`` words whose first and last ``size - 1`` words are both in ``shorter``."""
-
-    def following(left: Broadcast, right: Broadcast) -> DataFrame:
-        def find(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            first, second = left.value, right.value
-            for frame in frames:
-                ends = []
-                for trie in {id(t): t for t in (first, second)}.values():
-                    numbered = trie.numbered(frame)
-                    at = np.full(len(numbered) + 1, -1)
-                    for place, phrase in trie.matches(numbered):
-                        at[place] = phrase
-                    ends.append(at)
-                a, b = ends[0][:-1], ends[-1][1:]
-                both = (a >= 0) & (b >= 0)
-                pairs, n = np.unique(a[both] * len(second.numbers) + b[both], return_counts=True)
-                a, b = np.divmod(pairs, max(len(second.numbers), 1))
-                begins = np.flatnonzero(np.diff(a, prepend=-1))
-                if len(begins):  # all that follows one phrase in one row, which takes less room on its way
-                    after = {"second": np.split(second.numbers[b], begins[1:]), "n": np.split(n.astype(np.int32), begins[1:])}
-                    yield pd.DataFrame({"first": first.numbers[a[begins]], **after})
-
-        return docs.mapInPandas(find, "first long, second array<long>, n array<int>")
-
-    tries = _tries(shorter, size - 1)
-    rows = _united([following(a, b) for a, b in product(tries, tries)]).repartition("first")
-    pairs = rows.select("first", F.inline(F.arrays_zip("second", "n"))).groupBy("first", "second").agg(F.sum("n").alias("n"))
-    begins = shorter.select(F.col("number").alias("first"), "lang", F.col("phrase").alias("begin"))
-    ends = shorter.select(F.col("number").alias("second"), F.substring_index("phrase", " ", -1).alias("end"))
-    found = checkpointed(pairs.where(F.col("n") >= least)).join(begins, "first").join(ends, "second")
-    phrase = F.concat_ws(" ", "begin", "end").alias("phrase")
-    return checkpointed(found.select("lang", phrase, F.lit(size).alias("size"))).withColumn("number", F.monotonically_increasing_id())
+def _marks(columns: list[np.ndarray]) -> np.ndarray:
+    """The bit that stands for each phrase, given the numbers of its first words, second words and so on."""
+    mixed = np.zeros(len(columns[0]), dtype=np.uint64)
+    for column in columns:
+        mixed = (mixed ^ column.astype(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
+        mixed ^= mixed >> np.uint64(32)
+    return (mixed & np.uint64(MARKS - 1)).astype(np.int64)
+
 
+def _marked(phrases: DataFrame, size: int) -> Broadcast:
+    """A bit for every one of ``phrases`` (``word0``, ``word1``, ...); others may share it, so it only tells what is not there."""
 
-def _counted(docs: DataFrame, candidates: DataFrame, longest: int) -> DataFrame:
-    """``candidates`` with their occurrences ``a``: each task adds up what its places accept, and Spark the tasks."""
+    def mark(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            yield pd.DataFrame({"marks": [_marks([frame[c].to_numpy() for c in frame]).astype(np.int32).tobytes()]})
 
-    def occurrences(shared: Broadcast) -> DataFrame:
-        def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            trie = shared.value
-            total = np.zeros(len(trie.numbers), dtype=np.int64)
-            for frame in frames:
-                for _, phrase in trie.matches(trie.numbered(frame)):
-                    total += np.bincount(phrase, minlength=len(total))
-            yield pd.DataFrame({"number": trie.numbers[total > 0], "a": total[total > 0]})
+    bits = np.zeros(MARKS // 8, dtype=np.uint8)
+    for row in phrases.select(*(f"word{i}" for i in range(size))).mapInPandas(mark, "marks binary").toLocalIterator():
+        marks = np.frombuffer(row.marks, dtype=np.int32)
+        np.bitwise_or.at(bits, marks >> 3, (1 << (marks & 7)).astype(np.uint8))
+    return phrases.sparkSession.sparkContext.broadcast(bits)
 
-        return docs.mapInPandas(count, "number long, a long")
 
-    counts = _united([occurrences(trie) for trie in _tries(candidates, longest)]).groupBy("number").agg(F.sum("a").alias("a"))
-    return candidates.join(counts, "number")
+def _phrases(docs: DataFrame, tries: list[Broadcast], words: DataFrame, shorter: DataFrame, size: int, least: int) -> DataFrame:
+    """Phrases of ``size`` words with at least ``least`` occurrences ``a``, counted in one pass over the texts.
+
+    ``tries`` hold the frequent ``words``.  A place counts if its first and
+    last ``size - 1`` words may be ``shorter`` phrases.
+    """
+    marked = _marked(shorter, size - 1) if size > 2 else None
+    firsts = [f"word{i}" for i in range(size - 1)]
+
+    def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        numbers = np.concatenate([trie.value.numbers for trie in tries])
+        for frame in frames:
+            word, offset = np.full(0, -1), 0  # places among ``numbers``
+            for trie in tries:
+                numbered = trie.value.numbered(frame)
+                word = word if offset else np.full(len(numbered), -1)
+                for place, found in trie.value.matches(numbered):
+                    word[place] = found + offset
+                offset += len(trie.value.numbers)
+            begins = word >= 0  # where one of the shorter phrases begins
+            if marked is not None:
+                place = np.flatnonzero(np.logical_and.reduce([begins[i : len(word) - size + 2 + i] for i in range(size - 1)]))
+                mark = _marks([numbers[word[place + i]] for i in range(size - 1)])
+                begins = np.zeros(len(word), dtype=bool)
+                begins[place] = marked.value[mark >> 3] >> (mark & 7) & 1
+            place = np.flatnonzero(begins[:-1] & begins[1:])
+            if not len(place):
+                continue
+            key, seen = word[place], []
+            for i in range(1, size - 1):
+                distinct, key = np.unique(key * len(numbers) + word[place + i], return_inverse=True)
+                seen.append(distinct)
+            pairs, n = np.unique(key * len(numbers) + word[place + size - 1], return_counts=True)
+            key, last = np.divmod(pairs, len(numbers))
+            rows = np.flatnonzero(np.diff(key, prepend=-1))
+            key, columns = key[rows], []
+            for distinct in reversed(seen):
+                key, follows = np.divmod(distinct[key], len(numbers))
+                columns.append(numbers[follows])
+            columns.append(numbers[key])
+            # all that follows the same first words in one row, which takes less room on its way
+            after = {"last": np.split(numbers[last], rows[1:]), "n": np.split(n.astype(np.int32), rows[1:])}
+            yield pd.DataFrame({**dict(zip(firsts, reversed(columns))), **after})
+
+    schema = ", ".join([*(f"{c} long" for c in firsts), "last array<long>", "n array<int>"])
+    rows = docs.mapInPandas(count, schema).repartition(*firsts).select(*firsts, F.inline(F.arrays_zip("last", "n")))
+    counts = rows.groupBy(*firsts, "last").agg(F.sum("n").alias("a")).where(F.col("a") >= least)
+    begins = shorter.select(*firsts, "lang", F.col("phrase").alias("begin"))
+    ends = words.select(F.col("word0").alias("last"), F.col("phrase").alias("end"))
+    found = checkpointed(counts).join(begins, firsts).join(ends, "last").withColumnRenamed("last", f"word{size - 1}")
+    phrase = F.concat_ws(" ", "begin", "end").alias("phrase")
+    return checkpointed(found.select(*firsts, f"word{size - 1}", "lang", phrase, F.lit(size).alias("size"), "a"))
 
 
 def collocations(docs: DataFrame, longest: int = 3, least: int = 10, top: int = 2000, inside: int = 50) -> DataFrame:
@@ -220,13 +246,14 @@ def collocations(docs: DataFrame, longest: int = 3, least: int = 10, top: int =
     docs = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
     single = checkpointed(_word_counts(docs))
     totals = single.groupBy("lang").agg(F.sum("a").alias("n"))
-    level = checkpointed(single.where(F.col("a") >= least)).withColumn("number", F.monotonically_increasing_id())
-    parts, sizes = level.select("lang", "phrase", "a"), []
+    frequent = checkpointed(single.where(F.col("a") >= least)).withColumn("number", F.monotonically_increasing_id())
+    parts, tries = frequent.select("lang", "phrase", "a"), _tries(frequent)
+    words = level = frequent.withColumnRenamed("number", "word0")
+    sizes = []
     for size in range(2, longest + 1):
-        level = _candidates(docs, level, size, least)
-        sizes.append(level.drop("number"))
-    candidates = checkpointed(_united(sizes)).withColumn("number", F.monotonically_increasing_id())
-    phrases = checkpointed(_counted(docs, candidates, longest).where(F.col("a") >= least).select("lang", "phrase", "size", "a"))
+        level = _phrases(docs, tries, words, level, size, least)
+        sizes.append(level.select("lang", "phrase", "size", "a"))
+    phrases = _united(sizes)
     parts = parts.unionByName(phrases.select("lang", "phrase", "a"))
 
     cut = phrases.withColumn("k", F.explode(F.sequence(F.lit(1), F.col("size") - 1)))
