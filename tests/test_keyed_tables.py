@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tributary.operators.quality import Checks, RuleSet
+from tributary.operators.ranking import latest_by
 from tributary.plans.current import described
 from tributary.sources.feeds import Feed
 from tributary.streaming import fs, keyed, refresh
@@ -126,3 +127,20 @@ def test_only_customers_present_at_the_seed_start_at_1900(spark, tmp_path):
         flows.run_domain(CUSTOMER)
     dim = flows.table("gold_shared", "dim_customer").select("customer_id", "city", F.year("__START_AT"))
     assert sorted(map(tuple, dim.collect())) == [("C1", "A", 1900), ("C1", "B", 2024), ("C2", "N", 2024)]
+
+
+def test_rows_are_shuffled_once_for_both_grouping_and_buckets(spark, tmp_path, monkeypatch):
+    plans, current = [], lambda rows: latest_by(rows, "k", [F.desc("v")])
+    table = KeyedTable(spark, str(tmp_path / "t"), ("k",))
+    replace = KeyedTable.replace
+
+    def noted(self, rows, *args, placed=False):
+        rows = rows if placed else self.placed(rows, args[0])
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        replace(self, rows, *args, placed=True)
+
+    monkeypatch.setattr(KeyedTable, "replace", noted)
+    table.upsert(events(spark, (1, 1), (1, 2), (2, 1)), current, "flow", 0)
+    table.upsert(events(spark, (2, 3), (3, 1)), current, "flow", 1)
+    assert contents(table) == [(1, 2), (2, 3), (3, 1)]
+    assert [plan.count("Exchange hashpartitioning") for plan in plans] == [1, 1]

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tributary.functions.ordering import greatest_first
-from tributary.operators.ranking import dedupe_events
+from tributary.operators.ranking import dedupe_events, grouping
 from tributary.plans.orders import SEQUENCE, TIE_BREAK
 from tributary.streaming.buckets import touched_buckets
 from tributary.streaming.keyed import KeyedTable
@@ -32,11 +32,12 @@ def order_lifecycle(log: DataFrame) -> DataFrame:
     Times are those of the first event with exactly that status.  A missing
     status equals a missing one, so only real changes count.
     """
-    in_time = Window.partitionBy(*KEYS).orderBy(SEQUENCE)
+    keys = grouping(log, KEYS)
+    in_time = Window.partitionBy(*keys).orderBy(SEQUENCE)
     before, first = F.lag("status").over(in_time), F.row_number().over(in_time) == 1
     events = log.withColumn("__changed", ~first & ~F.col("status").eqNullSafe(before))
     reached = [F.min(F.when(F.col("status") == s, F.col(SEQUENCE))).alias(f"{s}_at") for s in REACHED]
-    found = events.groupBy(*KEYS).agg(
+    found = events.groupBy(*keys).agg(
         F.min(SEQUENCE).alias("first_seen_at"), *reached,
         F.max_by("status", SEQUENCE).alias("status"),
         F.min_by("amount", SEQUENCE).alias("first_amount"),
@@ -61,4 +62,5 @@ def update_lifecycle(log: KeyedTable, fact: KeyedTable, events: DataFrame, batch
     kept = old is not None and old.buckets == now.buckets
     touched = touched_buckets(events, KEYS, now.buckets) if kept else list(range(now.buckets))
     if touched:
-        fact.replace(order_lifecycle(log.read(touched)), now.buckets, touched, "orders", batch_id)
+        rows = order_lifecycle(log.placed(log.read(touched), now.buckets))
+        fact.replace(rows, now.buckets, touched, "orders", batch_id, placed=True)
