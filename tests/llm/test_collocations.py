@@ -1,8 +1,11 @@
 import random
 import re
+import tracemalloc
 from collections import Counter
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 
 from tributary.llm import collocations as module
 from tributary.llm.collocations import PhraseTrie, collocations
@@ -73,3 +76,15 @@ def test_trie_finds_its_phrases_only():
     frame = pd.DataFrame({"lang": ["x", "y"], "text": ["w1 w7. w7 w49 w2 w2", "w1 w7"]})
     matches = [phrases[p] for _, found in trie.matches(trie.numbered(frame)) for p in found]
     assert sorted(matches) == ["w1 w7", "w7 w49"]
+
+
+def test_words_of_a_large_batch_are_found_in_little_room():
+    trie = PhraseTrie([(i, "x", f"w{i}") for i in range(500)], 1)
+    texts = [" ".join(f"w{i * j % 600}" for j in range(200)) for i in range(5000)]
+    batch = pa.RecordBatch.from_pydict({"lang": ["x"] * len(texts), "text": texts})
+    tracemalloc.start()
+    found = sum(np.count_nonzero(module._places(frame, [trie]) >= 0) for frame in module._frames(batch))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found == sum(i * j % 600 < 500 for i in range(5000) for j in range(200))
+    assert peak < 16 * 200 * len(texts)  # bytes; with all texts at once it is 60 a word

@@ -15,6 +15,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +27,8 @@ from tributary.llm.common import checkpointed
 TRIE_PHRASES = 1_000_000
 #: Bits that mark frequent phrases, a power of two; where more phrases share them, more rare ones are counted too.
 MARKS = 1 << 28
+#: Texts that a task splits into words at a time.
+TEXTS = 500
 #: A-Z in lower case, tabs as spaces, and all that divides phrases as line feeds.
 PLAIN = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t.,;:!?\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz \n\n\n\n\n\n\n\n\n")
 #: Stands between phrases among the words; no word has a full stop.
@@ -124,18 +127,24 @@ def _placed(parent: np.ndarray, label: np.ndarray, nodes: int) -> tuple[np.ndarr
     return base, slots
 
 
+def _frames(batch: pa.RecordBatch) -> Iterator[pd.DataFrame]:
+    """The rows of a batch, a few texts at a time."""
+    return (batch.slice(start, TEXTS).to_pandas() for start in range(0, batch.num_rows, TEXTS))
+
+
 def _word_counts(docs: DataFrame) -> DataFrame:
-    def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            for lang, texts in frame.groupby("lang")["text"]:
-                found: Counter = Counter()
-                for text in texts:
-                    found.update(words(text))
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            counts: dict[str, Counter] = {}
+            for frame in _frames(batch):
+                for lang, text in zip(frame["lang"], frame["text"]):
+                    counts.setdefault(lang, Counter()).update(words(text))
+            for lang, found in counts.items():
                 found.pop(BORDER, None)
-                if found:
-                    yield pd.DataFrame({"lang": lang, "phrase": [w.decode() for w in found], "a": list(found.values())})
+                phrase, a = pa.array(found, pa.binary()).cast(pa.string()), pa.array(found.values(), pa.int64())
+                yield pa.RecordBatch.from_pydict({"lang": pa.array([lang]).take(pa.array([0] * len(a), pa.int32())), "phrase": phrase, "a": a})
 
-    return docs.mapInPandas(count, "lang string, phrase string, a long").groupBy("lang", "phrase").agg(F.sum("a").alias("a"))
+    return docs.mapInArrow(count, "lang string, phrase string, a long").groupBy("lang", "phrase").agg(F.sum("a").alias("a"))
 
 
 def _tries(words: DataFrame) -> list[Broadcast]:
@@ -178,6 +187,25 @@ def _marked(phrases: DataFrame, size: int) -> Broadcast:
     return phrases.sparkSession.sparkContext.broadcast(bits)
 
 
+def _places(frame: pd.DataFrame, tries: list[PhraseTrie]) -> np.ndarray:
+    """The words of all texts one after another, each as its place among the numbers of all ``tries``; -1 for others."""
+    word, offset = np.zeros(0, dtype=np.int32), 0
+    for trie in tries:
+        numbered = trie.numbered(frame)
+        word = word if offset else np.full(len(numbered), -1, dtype=np.int32)
+        for place, phrase in trie.matches(numbered):
+            word[place] = phrase + offset
+        offset += len(trie.numbers)
+    return word
+
+
+def _counted(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different ``values`` in order and how often each occurs; sorts ``values`` where they are."""
+    values.sort()
+    first = np.flatnonzero(np.diff(values, prepend=-1))
+    return values[first], np.diff(first, append=len(values)).astype(np.int32)
+
+
 def _phrases(docs: DataFrame, tries: list[Broadcast], words: DataFrame, shorter: DataFrame, size: int, least: int) -> DataFrame:
     """Phrases of ``size`` words with at least ``least`` occurrences ``a``, counted in one pass over the texts.
 
@@ -187,30 +215,29 @@ def _phrases(docs: DataFrame, tries: list[Broadcast], words: DataFrame, shorter:
     marked = _marked(shorter, size - 1) if size > 2 else None
     firsts = [f"word{i}" for i in range(size - 1)]
 
-    def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         numbers = np.concatenate([trie.value.numbers for trie in tries])
-        for frame in frames:
-            word, offset = np.full(0, -1), 0  # places among ``numbers``
-            for trie in tries:
-                numbered = trie.value.numbered(frame)
-                word = word if offset else np.full(len(numbered), -1)
-                for place, found in trie.value.matches(numbered):
-                    word[place] = found + offset
-                offset += len(trie.value.numbers)
-            begins = word >= 0  # where one of the shorter phrases begins
-            if marked is not None:
-                place = np.flatnonzero(np.logical_and.reduce([begins[i : len(word) - size + 2 + i] for i in range(size - 1)]))
-                mark = _marks([numbers[word[place + i]] for i in range(size - 1)])
-                begins = np.zeros(len(word), dtype=bool)
-                begins[place] = marked.value[mark >> 3] >> (mark & 7) & 1
-            place = np.flatnonzero(begins[:-1] & begins[1:])
-            if not len(place):
+        for batch in batches:
+            found = []
+            for frame in _frames(batch):
+                word = _places(frame, [trie.value for trie in tries])
+                begins = word >= 0  # where one of the shorter phrases begins
+                if marked is not None:
+                    place = np.flatnonzero(np.logical_and.reduce([begins[i : len(word) - size + 2 + i] for i in range(size - 1)]))
+                    mark = _marks([numbers[word[place + i]] for i in range(size - 1)])
+                    begins = np.zeros(len(word), dtype=bool)
+                    begins[place] = marked.value[mark >> 3] >> (mark & 7) & 1
+                place = np.flatnonzero(begins[:-1] & begins[1:])
+                found.append([word[place + i] for i in range(size)])
+            follow = [np.concatenate(column) for column in zip(*found)]
+            if not follow or not len(follow[0]):
                 continue
-            key, seen = word[place], []
-            for i in range(1, size - 1):
-                distinct, key = np.unique(key * len(numbers) + word[place + i], return_inverse=True)
-                seen.append(distinct)
-            pairs, n = np.unique(key * len(numbers) + word[place + size - 1], return_counts=True)
+            key, seen = follow[0].astype(np.int64), []
+            for column in follow[1:-1]:
+                key = key * len(numbers) + column
+                seen.append(_counted(key.copy())[0])
+                key = np.searchsorted(seen[-1], key)
+            pairs, n = _counted(key * len(numbers) + follow[-1])
             key, last = np.divmod(pairs, len(numbers))
             rows = np.flatnonzero(np.diff(key, prepend=-1))
             key, columns = key[rows], []
@@ -219,11 +246,12 @@ def _phrases(docs: DataFrame, tries: list[Broadcast], words: DataFrame, shorter:
                 columns.append(numbers[follows])
             columns.append(numbers[key])
             # all that follows the same first words in one row, which takes less room on its way
-            after = {"last": np.split(numbers[last], rows[1:]), "n": np.split(n.astype(np.int32), rows[1:])}
-            yield pd.DataFrame({**dict(zip(firsts, reversed(columns))), **after})
+            ends = pa.array(np.append(rows, len(pairs)), pa.int32())
+            after = [pa.ListArray.from_arrays(ends, pa.array(x)) for x in (numbers[last], n)]
+            yield pa.RecordBatch.from_arrays([*map(pa.array, reversed(columns)), *after], [*firsts, "last", "n"])
 
     schema = ", ".join([*(f"{c} long" for c in firsts), "last array<long>", "n array<int>"])
-    rows = docs.mapInPandas(count, schema).repartition(*firsts).select(*firsts, F.inline(F.arrays_zip("last", "n")))
+    rows = docs.mapInArrow(count, schema).repartition(*firsts).select(*firsts, F.inline(F.arrays_zip("last", "n")))
     counts = rows.groupBy(*firsts, "last").agg(F.sum("n").alias("a")).where(F.col("a") >= least)
     begins = shorter.select(*firsts, "lang", F.col("phrase").alias("begin"))
     ends = words.select(F.col("word0").alias("last"), F.col("phrase").alias("end"))
