@@ -1,10 +1,11 @@
-"""A batch of a change flow: its events are worked out once, and its size does not change the log.
+"""A batch of a change flow: its events are worked out once, its size does not change the log, and its files are small.
 
 The records are made up for the test.
 """
 
 import json
 from dataclasses import replace
+from pathlib import Path
 
 from tributary.sources.ingest import ingest_feeds, landing_dir
 from tributary.streaming import flows as module
@@ -49,3 +50,15 @@ def test_events_are_found_once_and_large_batches_give_the_same_log(spark, tmp_pa
         for feed in CUSTOMER.feeds:
             flows.change_flow(replace(CUSTOMER, feed_events=feed_events), feed)
     assert logged(small) == logged(large) and seen.value == 2 * len(logged(small)) > 0
+
+
+def test_raw_rows_findings_and_logs_are_stored_with_zstd(spark, tmp_path):
+    scores = [customer(n, 1, credit_score=600 + n) for n in range(3)]
+    deliver(tmp_path, "finance_credit_scores", "1.json", [*scores, {"customer_id": None}])
+    flows = Flows(spark, Layout(str(tmp_path / "warehouse")), buckets=2)
+    ingest_feeds(spark, str(tmp_path), flows.layout, ("finance_credit_scores",))
+    flows.change_flow(CUSTOMER, "finance_credit_scores")
+    gen = flows.gen
+    for folder in (flows.layout.bronze("finance_credit_scores"), gen.findings("finance_credit_scores"), gen.log("customer_changes")):
+        names = [file.name for file in Path(folder).rglob("*.parquet") if file.is_file()]
+        assert names and all(name.endswith(".zstd.parquet") for name in names)
